@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CODES = ("network", "station", "location", "channel")
+CODES = ["network", "station", "location", "channel"]
 
 
 def has_wildcard(pattern: Column) -> Column:

@@ -209,22 +209,7 @@ def match_sections_via_summary(
     return match_sections(index, route_via_summary(sel, summary), lookback_days=lookback_days)
 
 
-def summary_matches(sel: DataFrame, raw_summary: DataFrame) -> DataFrame:
-    """Stored summary rows matched by each request's code patterns, once per request."""
-    ch = raw_summary.select(
-        *CODES, "earliest", "latest", "updt"
-    )
-    pats = sel.select("request_id", *CODES).dropDuplicates()
-    out = resolve_patterns(pats, ch)
-    return out.select(
-        "request_id", *CODES,
-        F.col("ch_earliest").alias("earliest"),
-        F.col("ch_latest").alias("latest"),
-        F.col("ch_updt").alias("updt"),
-    ).dropDuplicates()
-
-
 __all__ = [
     "channel_catalog", "resolve_wildcards", "pair_sections", "match_sections",
-    "match_sections_via_summary", "summary_matches", "route_via_summary",
+    "match_sections_via_summary", "route_via_summary", "resolve_patterns",
 ]

@@ -31,13 +31,17 @@ def number_within(
     seq_col: str = "seq",
     sum_of: str | None = None,
     running_col: str = "running",
+    prev_max_of: str | None = None,
+    prev_max_col: str = "prev_max",
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``seq_col`` (1-based position within ``group`` by ``order``, nulls first).
 
     With ``sum_of``, also add ``running_col``: the sum of that column over the
-    group's rows up to and including this one. ``order`` must be a total order
-    within a group for the result to be deterministic.
+    group's rows up to and including this one. With ``prev_max_of``, add
+    ``prev_max_col``: the largest value of that column over the group's
+    earlier rows (NULL on the first). ``order`` must be a total order within a
+    group for the result to be deterministic.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -57,6 +61,11 @@ def number_within(
             F.sum(F.col(sum_of)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
         aggs.append(F.sum(F.col(sum_of)).alias("_t"))
+    if prev_max_of is not None:
+        local = local.withColumn(
+            "_m", F.max(F.col(prev_max_of)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        )
+        aggs.append(F.max(F.col(prev_max_of)).alias("_mx"))
     stats = ranged.groupBy(*group, "_pid").agg(*aggs)
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
@@ -68,6 +77,7 @@ def number_within(
             if sum_of is not None
             else []
         ),
+        *([F.max("_mx").over(before).alias("_off_m")] if prev_max_of is not None else []),
     )
     out = local.join(offsets, [*group, "_pid"]).withColumn(
         seq_col, (F.col("_r") + F.col("_off_n")).cast("int")
@@ -76,4 +86,7 @@ def number_within(
     if sum_of is not None:
         out = out.withColumn(running_col, (F.col("_s") + F.col("_off_t")).cast("long"))
         drop += ["_s", "_off_t"]
+    if prev_max_of is not None:
+        out = out.withColumn(prev_max_col, F.greatest(F.col("_m"), F.col("_off_m")))
+        drop += ["_m", "_off_m"]
     return out.drop(*drop)

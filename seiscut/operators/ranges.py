@@ -45,7 +45,7 @@ def _is_ordered(marks: Column) -> Column:
     return F.coalesce(times == F.array_sort(times), F.lit(False))
 
 
-def parse_time_index(index: DataFrame) -> DataFrame:
+def parse_time_index(index: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per entry of every non-NULL time index.
 
     ``time_ns`` is the section's end for the ``latest`` entry and the exact
@@ -56,10 +56,10 @@ def parse_time_index(index: DataFrame) -> DataFrame:
         "_ordered", _is_ordered(_marks(F.col("timeindex")))
     )
     return df.select(
-        "filename", "byteoffset", "bytes", "updated", "end_ns", "_ordered",
+        "filename", "byteoffset", "bytes", "updated", "end_ns", "_ordered", *carry,
         F.explode(_entries(F.col("timeindex"))).alias("e"),
     ).select(
-        "filename", "byteoffset", "bytes", "updated",
+        "filename", "byteoffset", "bytes", "updated", *carry,
         F.col("e.entry_no").alias("entry_no"),
         (F.col("e.t") == "latest").alias("is_latest"),
         F.when(F.col("e.t") == "latest", F.col("end_ns"))

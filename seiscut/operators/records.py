@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from seiscut.functions import mseed
 from seiscut.functions.timeconv import sample_time_ns
+from seiscut.session import ship_package
 
 DECODED_FIELDS = [
     T.StructField("decoded", T.BooleanType()),
@@ -97,6 +98,7 @@ def decode_records(records: DataFrame, key_cols: Sequence[str]) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     cols = [*keys, "raw", "encoding", "nsamples", "word_order", "data_offset"]
+    ship_package(records.sparkSession)
     return records.select(*dict.fromkeys(cols)).mapInArrow(decode, schema)
 
 
@@ -214,4 +216,5 @@ def repack_records(cut: DataFrame, key_cols: Sequence[str]) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     cols = [*keys, *header_cols, "raw", "kept", "new_start_ns"]
+    ship_package(cut.sparkSession)
     return cut.select(*dict.fromkeys(cols)).mapInArrow(repack, schema)

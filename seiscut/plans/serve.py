@@ -29,6 +29,7 @@ from seiscut.operators.ranges import (
 )
 from seiscut.operators.records import classify_records, decode_records, kept_samples, repack_records
 from seiscut.operators.selections import selections
+from seiscut.session import materialize
 from seiscut.sources.archive import scan_slices, slice_files
 from seiscut.sources.requests import dedupe_requests, parse_bodies
 
@@ -75,7 +76,7 @@ class WaveformService:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every request once, parsed and validated."""
-        return parse_bodies(dedupe_requests(self.requests))
+        return materialize(parse_bodies(dedupe_requests(self.requests)))
 
     @cached_property
     def query_requests(self) -> DataFrame:
@@ -83,7 +84,7 @@ class WaveformService:
 
     @cached_property
     def selections(self) -> DataFrame:
-        return selections(self.parsed)
+        return materialize(selections(self.parsed))
 
     @cached_property
     def query_selections(self) -> DataFrame:
@@ -114,7 +115,7 @@ class WaveformService:
     @cached_property
     def outcomes(self) -> DataFrame:
         """request_id, status, reason, planned_bytes, nodata, sections."""
-        return request_outcomes(self.query_requests, self.budget, self.missing)
+        return materialize(request_outcomes(self.query_requests, self.budget, self.missing))
 
     @cached_property
     def ok_ranges(self) -> DataFrame:
@@ -144,7 +145,7 @@ class WaveformService:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify_records(self.scanned)
+        return materialize(classify_records(self.scanned))
 
     @cached_property
     def decoded_kept(self) -> DataFrame:
@@ -159,7 +160,7 @@ class WaveformService:
         cut = self.classified.where(F.col("action") == "cut")
         keys = [c for c in cut.columns]
         dec = decode_records(cut, keys).withColumn("kept", kept_samples(F.col("samples")))
-        return repack_records(dec, ["request_id", "seq", "offset", "source", "reclen"])
+        return materialize(repack_records(dec, ["request_id", "seq", "offset", "source", "reclen"]))
 
     # --- results -------------------------------------------------------------
 

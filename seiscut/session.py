@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from there.
+
+    Used where one stage feeds several outputs: it is computed once and its
+    lineage is cut, so a lost executor costs a re-read, not a recompute.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for result files: ``spark.seiscut.outputDir``, else beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
@@ -60,6 +71,36 @@ def local_session(cores: int = 8, app: str = "seiscut") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would.
+
+    Skipped when the package is installed (site-packages) or already shipped
+    to this application.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in pkg_dir:
+        _SHIPPED.add(app)
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="seiscut-pyfiles-"), "seiscut.zip")
+    root = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

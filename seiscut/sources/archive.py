@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from seiscut.functions import mseed
 from seiscut.functions.timeconv import sample_time_ns
+from seiscut.session import ship_package
 
 HEADER_FIELDS = [
     T.StructField("offset", T.LongType()),
@@ -128,6 +129,7 @@ def archive_records(files: DataFrame, with_raw: bool = False) -> DataFrame:
     """
     schema = _scan_schema([T.StructField("path", T.StringType())], with_raw)
     scan = _make_scanner(["path"], schema, with_raw, None, None, "content")
+    ship_package(files.sparkSession)
     out = files.select("path", "content").mapInArrow(scan, schema)
     return with_record_times(out)
 
@@ -151,6 +153,7 @@ def scan_slices(
     schema = _scan_schema(key_fields, with_raw)
     scan = _make_scanner(list(key_cols), schema, with_raw, base_col, stop_col, data_col)
     cols = list(dict.fromkeys([*key_cols, base_col, stop_col, data_col]))
+    ship_package(slices.sparkSession)
     out = slices.select(*cols).mapInArrow(scan, schema)
     return with_record_times(out)
 
