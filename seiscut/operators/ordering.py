@@ -5,7 +5,8 @@ task, and one request may hold most of the matched sections. Here the rows
 are range-partitioned on (group, order), so a large group spans many
 partitions; each partition numbers its own slice and a small per-(group,
 partition) table of counts and sums supplies the offsets. The range
-partitioning is checkpointed so both passes see the same assignment.
+partitioning is written out once (see :func:`seiscut.session.materialize`)
+so both passes see the same assignment.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seiscut.session import checkpoint_dir
+from seiscut.session import materialize
 
 
 def _asc(c: str | Column) -> Column:
@@ -44,13 +45,10 @@ def number_within(
     group for the result to be deterministic.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [_asc(g) for g in group] + [_asc(o) for o in order]
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranged = materialize(
+        df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
     )
     w = Window.partitionBy(*group, "_pid").orderBy(*[_asc(o) for o in order])
     local = ranged.withColumn("_r", F.row_number().over(w))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the checkpoint folder and continue from there.
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
-    Used where one stage feeds several outputs: it is computed once and its
-    lineage is cut, so a lost executor costs a re-read, not a recompute.
+    Used where one stage feeds several outputs or where two passes must see
+    the same rows: it is computed once, its lineage is cut (a lost executor
+    costs a re-read, not a recompute), and the re-read carries real size
+    statistics for adaptive execution and prunes columns.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    path = os.path.join(base, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
