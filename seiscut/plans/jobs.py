@@ -406,7 +406,8 @@ def export_archive_samples_job(spark: SparkSession, base: str) -> DataFrame:
         "day", F.date_from_unix_date(floor_div(F.col("time_ns"), 86_400_000_000_000).cast("int"))
     )
     (
-        part.repartition("channel_id", "day").write.mode("overwrite")
+        part.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "channel_id", "day", "path", "offset", "i")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("channel_id", "day").parquet(path)
     )
     return spark.read.parquet(path).select(
@@ -553,7 +554,11 @@ def select_samples_job(spark: SparkSession, base: str) -> DataFrame:
     """The selected waveforms as decoded samples, written partitioned by request."""
     samples = service(spark, base).samples
     path = os.path.join(_out(spark, base, "select_samples"), "samples")
-    samples.write.mode("overwrite").partitionBy("request_id").parquet(path)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        samples.repartitionByRange(n, "request_id", "seq", "time_ns")
+        .write.mode("overwrite").partitionBy("request_id").parquet(path)
+    )
     return spark.read.parquet(path).select(
         "request_id", "seq", *CODES, "quality", "time_ns", "value"
     )
