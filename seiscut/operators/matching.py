@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from seiscut.functions.patterns import CODES, code_matches, has_wildcard
 from seiscut.functions.timeconv import NS_PER_DAY, floor_div
 from seiscut.operators.ordering import number_within
+from seiscut.session import materialize
 
 LOOKBACK_DAYS = 10
 
@@ -43,7 +44,11 @@ MATCH_COLUMNS = [
 
 
 def channel_catalog(index: DataFrame) -> DataFrame:
-    """One row per channel of the index with its extent over all qualities."""
+    """One row per channel of the index with its extent over all qualities.
+
+    Its size is bounded by the number of channels, not by the data volume,
+    which is what lets the pattern joins broadcast it.
+    """
     return index.groupBy(*CODES).agg(
         F.min("start_ns").alias("earliest_ns"), F.max("end_ns").alias("latest_ns")
     )
@@ -138,7 +143,7 @@ def pair_sections(
     earlier than the look-back floor, and its quality passes the request's
     quality option (D, R, Q keep only that quality; B and M keep all).
     """
-    catalog = channel_catalog(index)
+    catalog = materialize(channel_catalog(index))
     conc = resolve_patterns(sel, catalog)
     floor = lookback_floor(F.col("req_start_ns"), lookback_days)
     lo = F.greatest(F.col("ch_earliest_ns"), floor)
