@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seiscut.functions.patterns import CODES, code_matches, has_wildcard
 from seiscut.functions.timeconv import NS_PER_DAY, floor_div
 from seiscut.operators.ordering import number_within
-from seiscut.session import materialize
+from seiscut.session import keep
 
 LOOKBACK_DAYS = 10
 
@@ -143,7 +143,7 @@ def pair_sections(
     earlier than the look-back floor, and its quality passes the request's
     quality option (D, R, Q keep only that quality; B and M keep all).
     """
-    catalog = materialize(channel_catalog(index))
+    catalog = keep(channel_catalog(index))
     conc = resolve_patterns(sel, catalog)
     floor = lookback_floor(F.col("req_start_ns"), lookback_days)
     lo = F.greatest(F.col("ch_earliest_ns"), floor)

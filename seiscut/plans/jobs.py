@@ -406,7 +406,7 @@ def export_archive_samples_job(spark: SparkSession, base: str) -> DataFrame:
         "day", F.date_from_unix_date(floor_div(F.col("time_ns"), 86_400_000_000_000).cast("int"))
     )
     (
-        part.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "channel_id", "day", "path", "offset", "i")
+        part.repartition("channel_id", "day", "path")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("channel_id", "day").parquet(path)
     )
@@ -554,9 +554,10 @@ def select_samples_job(spark: SparkSession, base: str) -> DataFrame:
     """The selected waveforms as decoded samples, written partitioned by request."""
     samples = service(spark, base).samples
     path = os.path.join(_out(spark, base, "select_samples"), "samples")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Hashing on (request, section) spreads a large request over many writers
+    # without the extra pass a range partitioning would take to sample.
     (
-        samples.repartitionByRange(n, "request_id", "seq", "time_ns")
+        samples.repartition("request_id", "seq")
         .write.mode("overwrite").partitionBy("request_id").parquet(path)
     )
     return spark.read.parquet(path).select(

@@ -29,7 +29,7 @@ from seiscut.operators.ranges import (
 )
 from seiscut.operators.records import classify_records, decode_records, kept_samples, repack_records
 from seiscut.operators.selections import selections
-from seiscut.session import materialize
+from seiscut.session import keep, materialize
 from seiscut.sources.archive import scan_slices, slice_files
 from seiscut.sources.requests import dedupe_requests, parse_bodies
 
@@ -76,7 +76,7 @@ class WaveformService:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every request once, parsed and validated."""
-        return materialize(parse_bodies(dedupe_requests(self.requests)))
+        return keep(parse_bodies(dedupe_requests(self.requests)))
 
     @cached_property
     def query_requests(self) -> DataFrame:
@@ -84,7 +84,7 @@ class WaveformService:
 
     @cached_property
     def selections(self) -> DataFrame:
-        return materialize(selections(self.parsed))
+        return keep(selections(self.parsed))
 
     @cached_property
     def query_selections(self) -> DataFrame:

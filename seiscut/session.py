@@ -56,6 +56,18 @@ def materialize(df):
     return spark.read.parquet(path)
 
 
+def keep(df):
+    """Cache a small, deterministic frame that several steps reuse.
+
+    Unlike :func:`materialize` this keeps the lineage: a lost block is
+    recomputed, which gives the same rows, so it suits frames whose inputs
+    are small (parsed requests, selections, the channel catalog).
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for result files: ``spark.seiscut.outputDir``, else beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
