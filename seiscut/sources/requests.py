@@ -152,3 +152,26 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.col("_ln.fields").alias("fields"),
         *OPTION_KEYS,
     )
+
+
+def read_selection_files(spark, path: str, endpoint: str = "query"):
+    """A folder of bulk-selection files as a request table, one request per file.
+
+    ``request_id`` is a hash of the file path, ``submitted_at`` the file's
+    modification time; files carry no client, so the client columns are NULL.
+    The result has the request-log shape and feeds :func:`parse_bodies`.
+    """
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("submitted_at"),
+    )
+    return raw.select(
+        F.xxhash64("_file").alias("request_id"),
+        F.lit(endpoint).alias("endpoint"),
+        "submitted_at",
+        F.lit(None).cast("string").alias("client_host"),
+        F.lit(None).cast("string").alias("client_ip"),
+        F.lit(None).cast("string").alias("user_agent"),
+        "body",
+    )

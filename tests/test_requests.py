@@ -115,3 +115,14 @@ def test_code_lists_expand_in_order(spark):
 def test_wildcard_flag(spark, body, wild):
     [row] = selections(parse_bodies(requests_frame(spark, [body]))).collect()
     assert row.wild is wild
+
+
+def test_selection_files_folder(spark, tmp_path):
+    # Selection files below are made up for the test.
+    (tmp_path / "a.txt").write_text("quality=D\nXX STA -- HHZ 2024-03-01 2024-03-02\n")
+    (tmp_path / "b.txt").write_text("# no data lines\n")
+    from seiscut.sources.requests import read_selection_files
+
+    req = read_selection_files(spark, str(tmp_path))
+    parsed = {r.error: r.quality for r in parse_bodies(req).collect()}
+    assert parsed == {None: "D", "empty": "B"}
