@@ -106,8 +106,8 @@ def test_client_sessions(spark, small):
     assert got == want
 
 
-def test_split_oversized_requests(spark, small):
-    limit = jobs.SPLIT_CHUNK_BYTES
+@pytest.mark.parametrize("limit", [512, 4096, jobs.SPLIT_CHUNK_BYTES])
+def test_split_oversized_requests(spark, small, limit):
     ranges = jobs.plan_byte_ranges_job(spark, small).collect()
     per = defaultdict(list)
     for r in ranges:
@@ -125,7 +125,7 @@ def test_split_oversized_requests(spark, small):
         for i, c in enumerate(chunks, start=1):
             for seq, _b in c:
                 want.add((rid, seq, i, sum(x[1] for x in c)))
-    got = {tuple(r) for r in jobs.split_oversized_requests_job(spark, small).collect()}
+    got = {tuple(r) for r in jobs.split_oversized_requests_job(spark, small, chunk_bytes=limit).collect()}
     valid = {r.request_id for r in jobs.validate_requests_job(spark, small).collect() if r.valid}
     assert got == {w for w in want if w[0] in valid}
 
