@@ -3,7 +3,7 @@ and one admission status per request.
 
 The time-index lookups are array functions on each matched row (no shuffle);
 the running byte total uses the range-partitioned numbering of
-:mod:`seiscut.operators.ordering`; per-request verdicts are plain aggregations
+:mod:`seiscut.operators.ordering`; per-request decisions are plain aggregations
 with map-side partial aggregation.
 """
 

@@ -1,6 +1,6 @@
 """From parsed requests to concrete selection rows.
 
-``validate_requests`` keeps one verdict per request; ``normalize_selection_times``
+``validate_requests`` keeps one decision per request; ``normalize_selection_times``
 turns time fields into epoch ns (open bounds stay NULL); ``expand_code_lists``
 expands comma lists into one selection per code combination. All three are
 projections and explodes of each request's own row: no shuffle.
@@ -16,7 +16,7 @@ from seiscut.functions.timeconv import selection_time_to_ns
 
 
 def validate_requests(parsed: DataFrame) -> DataFrame:
-    """One verdict per request: valid, first error, and the failing line."""
+    """One decision per request: valid, first error, and the failing line."""
     return parsed.select(
         "request_id",
         "valid",

@@ -263,7 +263,7 @@ def plan_byte_ranges_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enforce_byte_budget_job(spark: SparkSession, base: str, limit: int = 0) -> DataFrame:
-    """Running planned bytes and the per-request limit verdict."""
+    """Running planned bytes and the per-request limit decision."""
     return service(spark, base, limit=limit).budget.select(
         "request_id", "seq", "running_bytes", "over", "request_over"
     )

@@ -21,7 +21,7 @@ def requests_frame(spark, bodies):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def verdicts(spark, bodies):
+def decisions(spark, bodies):
     out = parse_bodies(requests_frame(spark, bodies)).select("request_id", "error", "error_line").collect()
     return {r["request_id"]: (r["error"], r["error_line"]) for r in out}
 
@@ -47,7 +47,7 @@ def test_validation_errors_in_order(spark):
         "XX STA -- HHZ 2024-03-01 2024-03-02\nXX ＳTA -- HHZ * *",  # 12 full-width letter
         f"nodata=404\n{good}\nXX STA -- HHZ 2024-3-1T1:2:3.5 *",   # 13 unpadded fields are fine
     ]
-    v = verdicts(spark, bodies)
+    v = decisions(spark, bodies)
     assert v[1] == (None, None)
     assert v[2] == ("fields", 1)
     assert v[3] == ("code", 1)
