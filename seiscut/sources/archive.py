@@ -158,6 +158,26 @@ def scan_slices(
     return with_record_times(out)
 
 
+# Up to this many distinct files, the files a batch needs are named in a filter
+# that reaches the Parquet scan; beyond it the join alone selects them.
+PATH_FILTER_MAX = 10_000
+
+
+def files_for(ranges: DataFrame, files: DataFrame, max_paths: int = PATH_FILTER_MAX) -> DataFrame:
+    """``files`` narrowed to the files that ``ranges`` read, when they are few.
+
+    The distinct file names are fetched with a bounded query (at most
+    ``max_paths`` + 1 rows). If they fit, an ``IN`` filter on ``path`` is added,
+    which Parquet uses to skip row groups of other files, so the file bytes
+    read grow with the request batch rather than with the archive.
+    """
+    names = [r[0] for r in ranges.select("filename").distinct().limit(max_paths + 1).collect()]
+    if len(names) > max_paths:
+        return files
+    uris = [f"file:{n}" for n in names] + [f"file://{n}" for n in names] + names
+    return files.where(F.col("path").isin(uris))
+
+
 def slice_files(ranges: DataFrame, files: DataFrame, *, pad: int = 0) -> DataFrame:
     """Join ranges to their files and cut ``data`` = bytes [range_start, range_end + pad).
 
@@ -165,7 +185,7 @@ def slice_files(ranges: DataFrame, files: DataFrame, *, pad: int = 0) -> DataFra
     never reach Python. ``ranges`` needs ``filename``, ``range_start`` and
     ``range_end``.
     """
-    f = files.select(strip_scheme(F.col("path")).alias("_path"), "content")
+    f = files_for(ranges, files).select(strip_scheme(F.col("path")).alias("_path"), "content")
     joined = ranges.join(f, ranges["filename"] == f["_path"], "inner")
     length = F.col("range_end") - F.col("range_start") + F.lit(pad)
     data = F.when(
