@@ -7,12 +7,13 @@ of two tables of that size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seiscut.functions.patterns import CODES
 from seiscut.functions.timeconv import iso_to_ns
 from seiscut.operators.matching import channel_catalog, resolve_patterns
+from seiscut.operators.ordering import number_within
 
 SUMMARY_HEADER_WIDTHS = (7, 8, 8, 8, 32, 32, 32)
 
@@ -92,9 +93,8 @@ def summary_listing(requests: DataFrame, matches: DataFrame) -> DataFrame:
     left-justified and never truncated.
     """
     order = ["network", "station", "location", "channel", "earliest", "latest", "updt"]
-    w = Window.partitionBy("request_id").orderBy(*[F.col(c).asc() for c in order])
     loc = F.when(F.col("location") == "", F.lit("--")).otherwise(F.col("location"))
-    body = matches.withColumn("line_no", F.row_number().over(w)).select(
+    body = number_within(matches, ["request_id"], order, seq_col="line_no").select(
         "request_id",
         "line_no",
         F.format_string(

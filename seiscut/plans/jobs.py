@@ -18,6 +18,7 @@ from seiscut.functions.patterns import CODES, source_name
 from seiscut.functions.timeconv import NS_PER_MINUTE, floor_div, ts_to_date
 from seiscut.operators import audits, inventory, summary, usage
 from seiscut.operators.matching import MATCH_COLUMNS, channel_catalog, resolve_wildcards
+from seiscut.operators.ordering import number_within
 from seiscut.operators.ranges import file_paths, parse_time_index, rewrite_paths
 from seiscut.operators.records import decode_records
 from seiscut.operators.selections import (
@@ -502,9 +503,8 @@ def shipment_lines(svc: WaveformService) -> DataFrame:
     src = ship.where(F.col("source").isNotNull() & (F.col("scanned_bytes") > 0)).join(
         req.select("request_id", "day"), "request_id"
     )
-    w = Window.partitionBy("request_id").orderBy("source")
-    mid = src.select(
-        "day", "request_id", F.row_number().over(w).alias("line_no"), F.lit("SOURCE").alias("kind"),
+    mid = number_within(src, ["request_id"], ["source"], seq_col="line_no").select(
+        "day", "request_id", "line_no", F.lit("SOURCE").alias("kind"),
         "source", F.col("scanned_bytes").alias("bytes"),
         F.format_string("%s %d", F.col("source"), F.col("scanned_bytes")).alias("line"),
     )
