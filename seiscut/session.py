@@ -48,12 +48,9 @@ def materialize(df):
     statistics for adaptive execution and prunes columns.
     """
     spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "tables", uuid.uuid4().hex)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def keep(df):
