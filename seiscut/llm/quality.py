@@ -159,12 +159,19 @@ def training_sample(labels: DataFrame, id_col: str = "doc_id", rows: int = TRAIN
     return labels.orderBy(F.xxhash64(id_col), id_col).limit(rows)
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine, *, text_col: str = "text", metadata: Sequence[str] = ()) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from ``THRESHOLD`` on) to every row.
-
-    All columns are kept; columns of these two names are replaced.
+def score_quality(
+    docs: DataFrame,
+    model: FactorisationMachine,
+    *,
+    text_col: str = "text",
+    metadata: Sequence[str] = (),
+    added: tuple[str, str] = ("score", "predicted"),
+) -> DataFrame:
+    """Add a score (0 to 1) and the predicted label (1 from ``THRESHOLD`` on) to every row.
+
+    All columns are kept, but for those with the names of the two that are ``added``.
     """
-    docs = docs.drop("score", "predicted")
+    docs = docs.drop(*added)
     names = docs.columns
     scratch = [f"_metadata_{i}" for i in range(len(metadata))]
 
@@ -173,20 +180,20 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, *, text_col: str
             scores = [model.score(_with_metadata(batch, b, scratch)) for b in blocks(batch.column("_scored_text"), max_rows=256)]
             score = np.concatenate(scores).astype(float) if scores else np.zeros(0)
             columns = [*batch.columns[: len(names)], pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, [*names, "score", "predicted"])
+            yield pa.RecordBatch.from_arrays(columns, [*names, *added])
 
     ship_package(docs.sparkSession)
-    schema = docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
+    schema = docs.withColumns({added[0]: F.lit(0.0), added[1]: F.lit(0)}).schema
     extra = [F.col(c).cast("double").alias(s) for c, s in zip(metadata, scratch, strict=True)]
     source = docs.select("*", F.coalesce(text_col, F.lit("")).alias("_scored_text"), *extra)
     return source.mapInArrow(scored, schema)
 
 
-def quality_of_documents(docs: DataFrame, labels: DataFrame, held_out: Column | None = None) -> DataFrame:
+def quality_of_documents(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, **options) -> DataFrame:
     """Learn ``labels.quality`` from the labelled documents and score every document.
 
     Both tables name their documents by ``doc_id``. Rows for which ``held_out``
-    holds are never learned from.
+    holds are never learned from. ``options`` go to :func:`score_quality`.
     """
     known = labels.select("doc_id", F.col("quality").alias("_label")).where("_label is not null")
     if held_out is not None:
@@ -194,4 +201,4 @@ def quality_of_documents(docs: DataFrame, labels: DataFrame, held_out: Column |
     sample = F.broadcast(training_sample(known))  # at most TRAINING_ROWS ids
     labelled = docs.select("doc_id", "text", "n_chars").join(sample, "doc_id")
     model = train(labelled, "_label", metadata=["n_chars"])
-    return score_quality(docs, model, metadata=["n_chars"])
+    return score_quality(docs, model, metadata=["n_chars"], **options)
