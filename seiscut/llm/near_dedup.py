@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     company = met.groupBy("doc_id").agg(F.sum("company").alias("met"))
     central = met.join(company, "doc_id").groupBy("band").agg(F.max(F.struct("met", (-F.col("doc_id")).alias("id"))).alias("top"))
     centres = materialize(central.select("band", (-F.col("top.id")).alias("centre")))
-    texts = materialize(source.join(met.select("doc_id").distinct(), "doc_id", "left_semi"))
+    texts = materialize(source.join(met.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"))
 
     def pair(a: str, b: str):
         return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")

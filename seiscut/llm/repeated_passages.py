@@ -262,7 +262,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spots = split.select("spot.*").groupBy(*name).agg(F.collect_list(F.struct("at", "half")).alias("open"))
     spots = runs.groupBy(*name).agg(F.collect_list(F.struct("a", "b")).alias("sure")).join(spots, name, "full")
     key = F.conv(F.substring(F.sha2("text", 256), 1, 15), 16, 10).cast("long")
-    touched = materialize(source.withColumn("text_key", key).join(spots, name))
+    touched = materialize(source.withColumn("text_key", key).join(spots.hint("merge"), name))
 
     fields = "at long, half long, start long, around binary, parts array<struct<low: int, whole: long, common: long>>"
     around = materialize(touched.where("open is not null").select(*name, "text", "open").mapInArrow(_parts, f"{named}, {fields}"))
