@@ -42,9 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         found = materialize(links.mapInArrow(_local_roots, schema).distinct())
         least = found.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-        # A node that is itself pointed to follows its own root.
-        above = least.select(F.col("node").alias("least"), F.col("least").alias("over"))
-        settled = least.join(above.where("least <> over"), "least", "left")
-        if settled.where("least <> most or over is not null").isEmpty():
-            return least.select("node", F.col("least").alias("root"))
-        links = found.join(least.select("node", "least"), "node").select(F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("link")).select("link.*").distinct()
+        above = least.where("node <> least").select(F.col("node").alias("least"), F.col("least").alias("over"))
+        state = materialize(least.join(above, "least", "left"))
+        if state.where("least <> most or over is not null").isEmpty():
+            return state.select("node", F.col("least").alias("root"))
+        # A node goes on to the root of its root; its other roots are linked with its least one.
+        onward = state.select("node", F.coalesce("over", "least").alias("root"))
+        joined = found.join(state.where("least <> most").select("node", "least"), "node").where("root <> least")
+        links = onward.unionByName(joined.select(F.col("root").alias("node"), F.col("least").alias("root"))).distinct()
