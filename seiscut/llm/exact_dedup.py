@@ -86,7 +86,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     entries = materialize(text.select("doc_id", "n_chars", "key", F.sha2("body", 256).alias("text_sha256")))
     repeated = build_index(entries, capacity).where(F.col("n") > 1).select("key")
     chains = (
-        text.join(repeated, "key", "left_semi")
+        text.join(repeated.hint("merge"), "key", "left_semi")
         .groupBy("key", "body")
         .agg(
             F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id"))).alias("first"),
