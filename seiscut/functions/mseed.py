@@ -346,7 +346,7 @@ def _steim2_words(diffs: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
-def _steim_payload(values: np.ndarray, level: int, capacity: int) -> tuple[bytes, int]:
+def _steim_payload(values: np.ndarray, level: int, capacity: int, order: str) -> tuple[bytes, int]:
     """Pack as many leading values as fit ``capacity`` bytes; returns payload and count."""
     ints = values.astype(np.int64)
     nframes = capacity // 64
@@ -390,7 +390,7 @@ def _steim_payload(values: np.ndarray, level: int, capacity: int) -> tuple[bytes
             w0 = (w0 << 2) | int(codes[f, i])
         frames[f, 0] = w0
     last_used = max(1, -(-(slot + 2) // 15))
-    return frames[:last_used].astype(">u4").tobytes(), kept
+    return frames[:last_used].astype(order + "u4").tobytes(), kept
 
 
 def _set_start(rec: bytearray, start_ns: int, b1001_at: int) -> None:
@@ -419,6 +419,9 @@ def encode_records(raw: bytes, h: Header, values: np.ndarray, start_ns: int) ->
     out: list[bytes] = []
     remaining = np.asarray(values, dtype=np.float64)
     t0 = start_ns
+    # A correction that readers still have to apply stays in the header, so it is taken off here.
+    applied = raw[36] & 0x02
+    correction_ns = 0 if applied else struct.unpack_from(">i", raw, 40)[0] * 100_000
     capacity = h.reclen - h.data_offset
     order = ">" if h.word_order != 0 else "<"
     first_index = 0
@@ -428,7 +431,7 @@ def encode_records(raw: bytes, h: Header, values: np.ndarray, start_ns: int) ->
             kept = min(len(remaining), capacity // width)
             payload = remaining[:kept].astype(order + code).tobytes()
         elif h.encoding in (ENC_STEIM1, ENC_STEIM2):
-            payload, kept = _steim_payload(remaining, 1 if h.encoding == ENC_STEIM1 else 2, capacity)
+            payload, kept = _steim_payload(remaining, 1 if h.encoding == ENC_STEIM1 else 2, capacity, order)
         else:
             raise ValueError(f"cannot encode encoding {h.encoding}")
         if kept == 0:
@@ -436,7 +439,7 @@ def encode_records(raw: bytes, h: Header, values: np.ndarray, start_ns: int) ->
         rec = bytearray(raw[:h.data_offset]) + bytearray(h.reclen - h.data_offset)
         rec[h.data_offset:h.data_offset + len(payload)] = payload
         struct.pack_into(">H", rec, 30, kept)
-        _set_start(rec, t0, h.b1001_at)
+        _set_start(rec, t0 - correction_ns, h.b1001_at)
         out.append(bytes(rec))
         remaining = remaining[kept:]
         first_index += kept

@@ -147,3 +147,12 @@ def ns_to_timestamp(col: Column | str) -> Column:
 def sample_time_ns(start_ns: Column, i: Column, rate: Column) -> Column:
     """Time of sample ``i`` of a record: start + floor(i / rate * 1e9 + 0.5)."""
     return start_ns + F.floor(F.try_divide(i.cast("double"), rate) * 1e9 + 0.5).cast("long")
+
+
+def utc_text(ts: Column) -> Column:
+    """A timestamp as ``YYYY-MM-DDTHH:MM:SSZ`` in UTC, whatever the session's time zone."""
+    seconds = F.unix_seconds(ts)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), floor_div(seconds, 86400).cast("int")).cast("string")
+    of_day = F.pmod(seconds, F.lit(86400))
+    clock = [floor_div(of_day, 3600), floor_div(of_day, 60) % 60, of_day % 60]
+    return F.format_string("%sT%02d:%02d:%02dZ", day, *(c.cast("int") for c in clock))

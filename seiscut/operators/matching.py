@@ -24,9 +24,6 @@ from seiscut.session import keep
 
 LOOKBACK_DAYS = 10
 
-# Channels above this count are not broadcast for wildcard-network patterns.
-BROADCAST_CHANNELS_MAX = 2_000_000
-
 # Index columns that identify a matched section (all but version).
 SECTION_COLUMNS = [
     "network", "station", "location", "channel", "quality", "start_ns", "end_ns",
@@ -62,10 +59,6 @@ def _any_wild(prefix: str = "") -> Column:
     return cond
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def resolve_patterns(sel: DataFrame, channels: DataFrame, extra_cond=None) -> DataFrame:
     """Pair each selection with every channel whose codes match its patterns.
 
@@ -78,6 +71,11 @@ def resolve_patterns(sel: DataFrame, channels: DataFrame, extra_cond=None) -> Da
     netlit = sel.where(_any_wild() & ~has_wildcard(F.col("network")))
     netwild = sel.where(has_wildcard(F.col("network")))
 
+    # Networks are few: distinct patterns meet distinct networks, the rest is an equality join.
+    patterns = netwild.select(F.col("network").alias("_pattern")).distinct()
+    networks = ch.select(F.col("ch_network").alias("_network")).distinct()
+    reached = patterns.join(networks, code_matches(F.col("_network"), F.col("_pattern")))
+
     def cond_rest(codes):
         out = None
         for c in codes:
@@ -92,7 +90,9 @@ def resolve_patterns(sel: DataFrame, channels: DataFrame, extra_cond=None) -> Da
         netlit.join(
             ch, (netlit["network"] == ch["ch_network"]) & cond_rest(CODES[1:]), "inner"
         ),
-        netwild.join(_bounded_broadcast(ch, BROADCAST_CHANNELS_MAX), cond_rest(CODES), "inner"),
+        netwild.join(reached, netwild["network"] == reached["_pattern"])
+        .join(ch, (F.col("_network") == ch["ch_network"]) & cond_rest(CODES[1:]))
+        .drop("_pattern", "_network"),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     if extra_cond is not None:

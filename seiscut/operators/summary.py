@@ -36,7 +36,9 @@ def refresh_summary(stored: DataFrame, index: DataFrame, since_ns, as_of: str) -
     stored summary keep their row; a channel with a new section gets the
     combined extent and ``as_of``.
     """
-    new = index.where(iso_to_ns(F.col("updated")) > F.lit(since_ns).cast("long"))
+    new = index
+    if since_ns is not None:  # an empty summary has no build time: all sections are new
+        new = index.where(iso_to_ns(F.col("updated")) > F.lit(since_ns).cast("long"))
     fresh = channel_catalog(new).withColumn("_new", F.lit(True)).withColumn(
         "updated", F.lit(None).cast("string")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seiscut.functions.patterns import CODES, source_name
-from seiscut.functions.timeconv import NS_PER_MINUTE, floor_div, ts_to_date
+from seiscut.functions.timeconv import NS_PER_MINUTE, floor_div, ts_to_date, utc_text
 from seiscut.operators import audits, inventory, summary, usage
 from seiscut.operators.matching import MATCH_COLUMNS, channel_catalog, resolve_wildcards
 from seiscut.operators.ordering import number_within
@@ -465,8 +465,12 @@ def shipped_bytes_job(spark: SparkSession, base: str) -> DataFrame:
     return service(spark, base).shipments
 
 
+def _served(svc: WaveformService) -> DataFrame:
+    return svc.outcomes.where(F.col("status") == "ok").select("request_id")
+
+
 def _manifest(svc: WaveformService, spark: SparkSession, base: str, job: str) -> DataFrame:
-    written = write_request_streams(svc.pieces, _out(spark, base, job))
+    written = write_request_streams(svc.pieces, _served(svc), _out(spark, base, job))
     per_seq = svc.pieces.select("request_id", "seq").distinct().groupBy("request_id").agg(
         F.count(F.lit(1)).alias("sections")
     )
@@ -494,7 +498,7 @@ def shipment_lines(svc: WaveformService) -> DataFrame:
         ts_to_date(F.col("submitted_at")).alias("day"),
     )
     ship = svc.shipments
-    when_txt = F.date_format(F.col("submitted_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    when_txt = utc_text(F.col("submitted_at"))
     start = req.select(
         "day", "request_id", F.lit(0).alias("line_no"), F.lit("START").alias("kind"),
         F.lit(None).cast("string").alias("source"), F.lit(None).cast("long").alias("bytes"),
@@ -534,7 +538,7 @@ def _serve_all(spark: SparkSession, base: str, svc: WaveformService, job: str) -
     out = _out(spark, base, job)
     results = svc.results
     results.write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
-    write_request_streams(svc.pieces, out)
+    write_request_streams(svc.pieces, _served(svc), out)
     lines = shipment_lines(svc)
     write_shipment_log(lines.select("day", "request_id", "line_no", "line"), os.path.join(out, "logs"), os.path.join(out, "ledger"))
     return spark.read.parquet(os.path.join(out, "outcomes"))
@@ -560,7 +564,7 @@ def select_samples_job(spark: SparkSession, base: str) -> DataFrame:
         samples.repartition("request_id", "seq")
         .write.mode("overwrite").partitionBy("request_id").parquet(path)
     )
-    return spark.read.parquet(path).select(
+    return spark.read.schema(samples.schema).parquet(path).select(
         "request_id", "seq", *CODES, "quality", "time_ns", "value"
     )
 
