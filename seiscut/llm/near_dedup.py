@@ -9,9 +9,16 @@ compared on their full sets, so a link is never an estimate.
 
 Documents with equal word sequences are one node of the search. In each band
 group, all are first compared with the member that has most company over all its
-bands, typically the common source of a family of copies. Only members that stay
-apart from it are then compared with the rest of the group, so a family of n
-copies costs about n comparisons, not n squared, and no pair is left out.
+bands, typically the common source of a family of copies, so a family of n copies
+costs about n comparisons, not n squared. Where a group stays apart, its documents
+may share a passage without being alike. Two sets that are alike must also meet in
+their prefixes: the quarter of each set that comes first when shingles are ordered
+from rare to frequent. So only documents that share a prefix shingle and are not
+yet linked are candidates. Of these, each document is first compared with its
+closest; what that links needs no other comparison. This leaves out no component.
+
+Before texts are read for a comparison, bit maps of the two sets (the parity of
+the shingles that fall on each bit) give a lower bound of their difference.
 
 At a similarity of exactly 0.75 a pair shares no band with a chance of five in a
 million. Null and empty texts have no shingles and no links. Rows that share an
@@ -37,6 +44,12 @@ BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
 #: Two documents are linked from this share of common shingles, in percent.
 PERCENT = 75
+#: Counters by which shingles are ordered from rare to frequent. Shared counters change the order, not the result.
+COUNTERS = 1 << 20
+#: 64-bit words of the bit map of a set.
+MAP_WORDS = 16
+#: Times that every document is compared with its closest candidate before all that are left are compared.
+CLOSEST_FIRST = 2
 
 _RANK = np.uint64(56)
 _NONE = np.uint64(2**64 - 1)
@@ -102,23 +115,76 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = mix(bands + slots[:, :, r], r)
             bands = mix(bands + np.arange(BANDS, dtype=np.uint64), 50).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * BANDS, bands.reshape(-1))
+            bit = np.repeat(np.arange(len(block)), counts) * 64 * MAP_WORDS + (hashes >> np.uint64(32)).astype(np.int64) % (64 * MAP_WORDS)
+            odd = np.bincount(bit, minlength=len(block) * 64 * MAP_WORDS) % 2
+            maps = np.packbits(odd.astype(bool)).view(np.int64)
+            maps = pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * MAP_WORDS, maps)
             ids = batch.column("doc_id").slice(block.first_row, len(block))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(counts), pa.array(whole.view(np.int64)), lists], ["doc_id", "n_shingles", "whole", "bands"]
+                [ids, pa.array(counts), pa.array(whole.view(np.int64)), lists, maps], ["doc_id", "n_shingles", "whole", "bands", "map"]
             )
 
 
+def _tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often shingles occur, by counter; what a task meets once is not worth a row."""
+    tally = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for block in blocks(batch.column("text")):
+            tally += np.bincount((shingles(block)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    often = np.flatnonzero(tally > 1)
+    yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(tally[often])], ["counter", "n"])
+
+
+def _prefixes(texts: DataFrame) -> DataFrame:
+    """The shingles of each text that come first from rare to frequent, as many as two alike sets cannot both miss."""
+    tally = np.zeros(COUNTERS, np.int64)
+    found = texts.mapInArrow(_tallied, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    tally[found["counter"].to_numpy()] = found["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(tally)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text")):
+                hashes, counts, _ = shingles(block)
+                doc = np.repeat(np.arange(len(block)), counts)
+                order = np.lexsort((hashes, shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)], doc))
+                rank = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+                most = counts + (-PERCENT * counts // 100) + 1
+                first = rank < most[doc]
+                ends = np.concatenate(([0], np.cumsum(np.bincount(doc[first], minlength=len(block))))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(hashes[order][first].view(np.int64)))
+                ids = batch.column("doc_id").slice(block.first_row, len(block))
+                yield pa.RecordBatch.from_arrays([ids, lists], ["doc_id", "prefix"])
+
+    return texts.mapInArrow(chosen, "doc_id long, prefix array<long>")
+
+
+def _sets(column: pa.Array) -> Iterator[np.ndarray]:
+    for block in blocks(column):
+        hashes, counts, _ = shingles(block)
+        yield from np.split(hashes, np.cumsum(counts)[:-1])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         alike = np.zeros(len(batch), bool)
-        left = (shingles(b) for b in blocks(batch.column("text_a"), max_rows=1))
-        right = (shingles(b) for b in blocks(batch.column("text_b"), max_rows=1))
-        for i, ((a, _, _), (b, _, _)) in enumerate(zip(left, right, strict=True)):
+        for i, (a, b) in enumerate(zip(_sets(batch.column("text_a")), _sets(batch.column("text_b")), strict=True)):
             common = len(np.intersect1d(a, b, assume_unique=True))
             alike[i] = common > 0 and 100 * common >= PERCENT * (len(a) + len(b) - common)
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike))
 
 
+def _possible(pairs: DataFrame, maps: DataFrame) -> DataFrame:
+    """Of the pairs, those that may be alike by size and bit map, with the least ``difference`` of their sets."""
+    a = maps.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("map").alias("map_a"))
+    b = maps.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("map").alias("map_b"))
+    bits = F.zip_with("map_a", "map_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    difference = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    sized = pairs.join(a, "a").join(b, "b").where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
+    alike = (100 + PERCENT) * F.col("difference") <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b"))
+    return sized.withColumn("difference", difference).where(alike).select("a", "b", "difference")
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of the pairs, those whose full sets are alike."""
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -135,7 +201,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    signed = materialize(source.mapInArrow(_signed, "doc_id long, n_shingles long, whole long, bands array<long>"))
+    signed = materialize(source.mapInArrow(_signed, "doc_id long, n_shingles long, whole long, bands array<long>, map array<long>"))
 
     filled = signed.where("n_shingles > 0")
     copies = filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"))
@@ -153,31 +219,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
     tried = materialize(met.join(centres, "band").where("doc_id <> centre").select(*pair("doc_id", "centre")).distinct())
-    links = _links(tried, texts)
+    maps = signed.join(copies.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").distinct()
+    links = _links(_possible(tried, maps), texts)
 
     found = connected_components(links)
-    grouped = materialize(
-        met.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
-        )
-    )
-    middle = centres.join(found.withColumnRenamed("node", "centre"), "centre", "left").select(
-        "band", F.coalesce("root", "centre").alias("main")
-    )
-    apart = grouped.join(middle, "band").where("root <> main").select(
-        "band", "main", F.col("doc_id").alias("x"), F.col("root").alias("root_x"), F.col("n_shingles").alias("n_x")
+    grouped = met.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    grouped = materialize(grouped.select("band", "doc_id", "n_shingles", "root"))
+    parted = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    open_docs = grouped.join(parted, "band").select("doc_id", "n_shingles", "root").distinct()
+    prefixes = materialize(_prefixes(texts).join(open_docs, "doc_id").withColumn("shingle", F.explode("prefix")).drop("prefix"))
+    # Within a shingle, documents of its largest component are compared with the others only.
+    sizes = prefixes.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots")).where("roots > 1")
+    held = prefixes.join(largest.select("shingle", F.col("top.root").alias("main")), "shingle")
+    apart = held.where("root <> main").select(
+        "shingle", F.col("doc_id").alias("x"), F.col("root").alias("root_x"), F.col("n_shingles").alias("n_x")
     )
     open_pairs = (
-        apart.join(grouped, "band")
+        apart.join(held, "shingle")
         .where("root <> root_x and (root = main or x < doc_id)")
         .where(f"100 * least(n_x, n_shingles) >= {PERCENT} * greatest(n_x, n_shingles)")
         .select(*pair("x", "doc_id"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    more = _links(open_pairs, texts)
+    left = materialize(_possible(open_pairs, maps))
+    for _ in range(CLOSEST_FIRST):
+        closest = [left.groupBy(end).agg(F.min(F.struct("difference", "a", "b")).alias("pair")).select("pair.a", "pair.b") for end in "ab"]
+        chosen = materialize(closest[0].union(closest[1]).distinct())
+        links = links.unionByName(_links(chosen, texts))
+        found = connected_components(links)
+        for end in "ab":
+            root = found.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+            left = left.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+        left = left.where("root_a <> root_b").select("a", "b", "difference").join(chosen, ["a", "b"], "left_anti")
+        left = materialize(left)
+    links = links.unionByName(_links(left, texts))
     identical = same.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    final = connected_components(links.unionByName(more).unionByName(identical))
+    final = connected_components(links.unionByName(identical))
     root = F.coalesce("root", "doc_id")
     return signed.join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", root.alias("component_id"), (root == F.col("doc_id")).alias("kept")
