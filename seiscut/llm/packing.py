@@ -16,6 +16,7 @@ gives an empty result.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -31,10 +32,24 @@ from seiscut.session import materialize, ship_package
 STEP = 4
 #: Words that a worker process remembers the ids of; beyond that it starts anew.
 REMEMBERED_WORDS = 1_000_000
+#: Bytes of text whose unknown words are encoded together, and words encoded in one call.
+CHUNK_BYTES, ENCODED_WORDS = 1 << 22, 20_000
 
 _TOKENIZERS: dict[str, tuple] = {}
 
 
+def _chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Whole texts in groups of about ``CHUNK_BYTES``."""
+    chunk, size = [], 0
+    for text in texts:
+        chunk.append(text)
+        size += len(text)
+        if size >= CHUNK_BYTES:
+            yield chunk
+            chunk, size = [], 0
+    yield chunk
+
+
 def _word_ids(path: str, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
     """Token ids of whole texts.
 
@@ -46,18 +61,18 @@ def _word_ids(path: str, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
 
         _TOKENIZERS[path] = (Tokenizer.from_file(path), {})
     tokenizer, known = _TOKENIZERS[path]
-    for text in texts:
-        words = text.split()
-        try:
-            found = [known[w] for w in words]
-        except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            new = [*{w for w in words if w not in known}]
-            codes = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, codes, strict=True))
-            found = [known[w] for w in words]
-        yield np.frombuffer(b"".join(found), "<u4")
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already keeps every core busy
+    for chunk in _chunks(texts):
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        split = [text.split() for text in chunk]
+        new = [*{w for words in split for w in words if w not in known}]
+        for k in range(0, len(new), ENCODED_WORDS):
+            part = new[k : k + ENCODED_WORDS]
+            codes = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, codes, strict=True))
+        for words in split:
+            yield np.frombuffer(b"".join([known[w] for w in words]), "<u4")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
