@@ -142,7 +142,7 @@ def index_record_consistency(index: DataFrame, records: DataFrame, files: DataFr
 def time_index_audit(index: DataFrame, records: DataFrame) -> DataFrame:
     """Grade each distinct index row's time index: null, unordered, bad_offset, no_latest or ok."""
     base = section_rows(index)
-    rows = base.withColumn("_rid", F.xxhash64(*base.columns))
+    rows = base.withColumn("_rid", F.struct(*base.columns))
     entries = parse_time_index(rows, carry=("_rid",))
     rec = records.select(
         strip_scheme(F.col("path")).alias("filename"), F.col("offset"), floor_div(F.col("start_ns"), 1000).alias("_us")

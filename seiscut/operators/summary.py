@@ -23,22 +23,18 @@ def build_summary(index: DataFrame, as_of: str) -> DataFrame:
     return channel_catalog(index).withColumn("updated", F.lit(as_of))
 
 
-def last_build_ns(raw_summary: DataFrame):
-    """The latest build time recorded in a stored summary, as epoch ns (one value)."""
-    row = raw_summary.agg(F.max(iso_to_ns(F.col("updt"))).alias("t")).first()
-    return None if row is None else row["t"]
+def refresh_summary(stored: DataFrame, index: DataFrame, as_of: str) -> DataFrame:
+    """Merge sections indexed since a channel's stored row was built into a summary, by channel.
 
-
-def refresh_summary(stored: DataFrame, index: DataFrame, since_ns, as_of: str) -> DataFrame:
-    """Merge sections indexed after ``since_ns`` into a stored summary, by channel.
-
-    ``stored`` is a summary as ``load_summary`` gives it. Channels only in the
-    stored summary keep their row; a channel with a new section gets the
-    combined extent and ``as_of``.
+    ``stored`` is a summary as ``load_summary`` gives it. All sections of a
+    channel without a stored row are new. Channels only in the stored summary
+    keep their row; a channel with a new section gets the combined extent and
+    ``as_of``.
     """
-    new = index
-    if since_ns is not None:  # an empty summary has no build time: all sections are new
-        new = index.where(iso_to_ns(F.col("updated")) > F.lit(since_ns).cast("long"))
+    built = stored.select(*CODES, iso_to_ns(F.col("updated")).alias("_built"), F.lit(True).alias("_stored"))
+    new = index.join(built, CODES, "left").where(
+        F.col("_stored").isNull() | (iso_to_ns(F.col("updated")) > F.col("_built"))
+    )
     fresh = channel_catalog(new).withColumn("_new", F.lit(True)).withColumn(
         "updated", F.lit(None).cast("string")
     )

@@ -118,10 +118,9 @@ def build_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    """Merge sections indexed after the stored summary's build into it."""
+    """Merge sections indexed since each channel's stored row was built into the summary."""
     raw = _raw_summary(spark, base)
-    since = summary.last_build_ns(raw)
-    merged = summary.refresh_summary(summary_from_frame(raw), _index(spark, base), since, SUMMARY_AS_OF)
+    merged = summary.refresh_summary(summary_from_frame(raw), _index(spark, base), SUMMARY_AS_OF)
     path = os.path.join(_out(spark, base, "refresh_summary"), "summary")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -172,6 +171,11 @@ def channel_gaps_job(spark: SparkSession, base: str) -> DataFrame:
     return audits.channel_gaps(_index(spark, base))
 
 
+def channel_availability_job(spark: SparkSession, base: str) -> DataFrame:
+    """Continuous data extents of each channel, short gaps bridged."""
+    return audits.channel_availability(_index(spark, base))
+
+
 def overlapping_sections_job(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of sections of one channel with overlapping spans."""
     return audits.overlapping_sections(_index(spark, base))
@@ -409,7 +413,8 @@ def export_archive_samples_job(spark: SparkSession, base: str) -> DataFrame:
     (
         part.repartition("channel_id", "day", "path")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("channel_id", "day").parquet(path)
+        # The whole table is replaced, so days of files that left the archive go too.
+        .option("partitionOverwriteMode", "static").partitionBy("channel_id", "day").parquet(path)
     )
     return spark.read.parquet(path).select(
         "path", "offset", "i", *CODES, "quality", "time_ns", "value"
@@ -614,6 +619,20 @@ def client_usage_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def late_data_redelivery_job(spark: SparkSession, base: str) -> DataFrame:
+    """Waveform requests answered before all their data were indexed."""
+    svc = service(spark, base)
+    return usage.late_data_redelivery(svc.query_requests.where("valid"), svc.query_selections, svc.index)
+
+
+def request_cost_by_size_job(spark: SparkSession, base: str) -> DataFrame:
+    """Planned bytes, records cut and samples delivered per day and request size."""
+    svc = service(spark, base)
+    served = svc.outcomes.where(F.col("status") == "ok").select("request_id", "planned_bytes")
+    served = served.join(svc.parsed.select("request_id", "submitted_at"), "request_id")
+    return usage.request_cost_by_size(served, svc.record_counts)
+
+
 def approx_request_size_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
     """Approximate daily percentiles of planned bytes over served requests."""
     svc = service(spark, base)

@@ -191,11 +191,12 @@ class WaveformService:
 
     @cached_property
     def record_counts(self) -> DataFrame:
-        """Per admitted request: delivered records and numeric samples."""
+        """Per admitted request: delivered records, those of them that were cut, and numeric samples."""
         k = self.classified.where(F.col("action") != "drop")
         numeric = F.col("decodable") & (F.col("encoding") != 0)
         return k.groupBy("request_id").agg(
             F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("cut") & (F.col("action") == "cut")).alias("records_cut"),
             F.sum(F.when(numeric, F.col("count")).otherwise(0)).cast("long").alias("samples"),
         )
 
