@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     schema = "node long, root long"
     links = links.select(F.col("a").cast("long").alias("node"), F.col("b").cast("long").alias("root"))
     while True:
-        found = materialize(links.mapInArrow(_local_roots, schema).distinct())
+        found = materialize(links.mapInArrow(_local_roots, schema))
         least = found.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most"))
         above = least.where("node <> least").select(F.col("node").alias("least"), F.col("least").alias("over"))
         state = materialize(least.join(above, "least", "left"))
@@ -49,4 +49,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         # A node goes on to the root of its root; its other roots are linked with its least one.
         onward = state.select("node", F.coalesce("over", "least").alias("root"))
         joined = found.join(state.where("least <> most").select("node", "least"), "node").where("root <> least")
-        links = onward.unionByName(joined.select(F.col("root").alias("node"), F.col("least").alias("root"))).distinct()
+        links = onward.unionByName(joined.select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())

@@ -48,8 +48,6 @@ PERCENT = 75
 COUNTERS = 1 << 20
 #: 64-bit words of the bit map of a set.
 MAP_WORDS = 16
-#: Times that every document is compared with its closest candidate before all that are left are compared.
-CLOSEST_FIRST = 2
 
 _RANK = np.uint64(56)
 _NONE = np.uint64(2**64 - 1)
@@ -192,6 +190,11 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long"))
 
 
+def _stars(found: DataFrame) -> DataFrame:
+    """Components as links from each node to its root, which stand for all links that made them."""
+    return found.select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others, by 75 % of common shingles.
 
@@ -244,19 +247,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(tried, ["a", "b"], "left_anti")
     )
     left = materialize(_possible(open_pairs, maps))
-    for _ in range(CLOSEST_FIRST):
-        closest = [left.groupBy(end).agg(F.min(F.struct("difference", "a", "b")).alias("pair")).select("pair.a", "pair.b") for end in "ab"]
-        chosen = materialize(closest[0].union(closest[1]).distinct())
-        links = links.unionByName(_links(chosen, texts))
-        found = connected_components(links)
-        for end in "ab":
-            root = found.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-            left = left.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
-        left = left.where("root_a <> root_b").select("a", "b", "difference").join(chosen, ["a", "b"], "left_anti")
-        left = materialize(left)
-    links = links.unionByName(_links(left, texts))
+    closest = [left.groupBy(end).agg(F.min(F.struct("difference", "a", "b")).alias("pair")).select("pair.a", "pair.b") for end in "ab"]
+    chosen = materialize(closest[0].union(closest[1]).distinct())
+    found = connected_components(_stars(found).unionByName(_links(chosen, texts)))
+    for end in "ab":
+        root = found.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        left = left.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    left = materialize(left.where("root_a <> root_b").select("a", "b").join(chosen, ["a", "b"], "left_anti"))
     identical = same.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    final = connected_components(links.unionByName(identical))
+    final = connected_components(_stars(found).unionByName(_links(left, texts)).unionByName(identical))
     root = F.coalesce("root", "doc_id")
     return signed.join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", root.alias("component_id"), (root == F.col("doc_id")).alias("kept")
