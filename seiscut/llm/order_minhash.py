@@ -1,11 +1,9 @@
 """Document fingerprints by Order MinHash, sensitive to the order of a text as edit distance is.
 
 The k-mers are pairs of neighbouring words, each with the number of its earlier
-occurrences in the text. For every component of the signature a hash function
-selects the two smallest of them, which are put back in text order and hashed
-together. To bound the work on long texts, the hash functions see only the
-``SAMPLE`` k-mers whose own hashes are smallest over the whole text; texts alike
-select alike.
+occurrences in the text. For every component of the signature a hash function of
+its own selects the two smallest of all k-mers of the text, which are put back in
+text order and hashed together.
 
 Null texts count as empty. All texts without words share one fingerprint, and a
 text of one word has that word as its only k-mer.
@@ -21,9 +19,8 @@ from pyspark.sql import functions as F
 from seiscut.llm.numbering import successors
 from seiscut.session import materialize
 
-#: Components of a signature, and k-mers that its hash functions choose from (at most 256).
+#: Components of a signature.
 COMPONENTS = 24
-SAMPLE = 40
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,11 +28,6 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _smallest(hashes: Column) -> Column:
-    """The largest of the ``SAMPLE`` smallest distinct hashes."""
-    return _let(F.sort_array(F.array_distinct(hashes)), lambda s: F.get(s, F.least(F.size(s), F.lit(SAMPLE)) - 1))
-
-
 def _kmers(text: Column) -> Column:
     for c in "\n\t\r\x0b\f":
         text = F.replace(text, F.lit(c), F.lit(" "))
@@ -50,58 +42,67 @@ def _kmers(text: Column) -> Column:
     return _let(words, pairs)
 
 
+def _by_hash(kmers: Column) -> Column:
+    """Places of the k-mers in the text, equal ones side by side and in text order.
+
+    Each place fills the low bits of its k-mer's hash, as many as the text needs, so
+    that plain integers are sorted. Returns ``places`` and ``starts``, the indices in
+    it at which another k-mer begins.
+    """
+
+    def with_mask(mask: Column) -> Column:
+        packed = F.transform(kmers, lambda h, i: h.bitwiseOR(mask) - mask + i)
+
+        def split(s: Column) -> Column:
+            def begins(x: Column, p: Column) -> Column:
+                return F.when((p == 0) | (x.bitwiseOR(mask) != F.get(s, p - 1).bitwiseOR(mask)), p)
+
+            return F.struct(
+                F.transform(s, lambda x: x.bitwiseAND(mask).cast("int")).alias("places"),
+                F.array_compact(F.transform(s, begins)).alias("starts"),
+            )
+
+        return _let(F.sort_array(packed), split)
+
+    return _let(F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(kmers)))) - 1, with_mask)
+
+
 def _numbered(kmers: Column) -> Column:
-    """Hash every k-mer with the number of its earlier occurrences, keeping text order."""
+    """Hash every k-mer with the number of its earlier occurrences: ``hashes`` and their ``places`` in the text."""
 
     def number(s: Column) -> Column:
-        hashes = F.transform(s, lambda x: x["h"])
-
-        def with_starts(h: Column) -> Column:
-            def hashed(kinds: Column) -> Column:
-                starts = F.transform(kinds, lambda k: F.array_position(h, k))
-                return _let(
-                    starts,
-                    lambda at: F.transform(
-                        s,
-                        lambda x, i: F.struct(
-                            x["i"].alias("i"),
-                            F.xxhash64(x["h"], i + 1 - F.get(at, (F.array_position(kinds, x["h"]) - 1).cast("int"))).alias("g"),
-                        ),
-                    ),
-                )
-
-            return _let(F.array_distinct(h), hashed)
-
-        return _let(hashes, with_starts)
-
-    by_hash = F.sort_array(F.transform(kmers, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    once = F.size(F.array_distinct(kmers)) == F.size(kmers)
-    return F.when(once, F.transform(kmers, lambda h: F.xxhash64(h, F.lit(0).cast("long")))).otherwise(
-        F.transform(F.sort_array(_let(by_hash, number)), lambda x: x["g"])
-    )
+        def occurrences(start: Column, k: Column) -> Column:
+            return F.sequence(F.lit(0), F.coalesce(F.get(s["starts"], k + 1), F.size(kmers)) - start - 1)
+
+        numbers = F.flatten(F.transform(s["starts"], occurrences))
+        hashes = F.zip_with(s["places"], numbers, lambda i, n: F.xxhash64(F.get(kmers, i), n))
+        return F.struct(hashes.alias("hashes"), s["places"].alias("places"))
+
+    return _let(_by_hash(kmers), number)
 
 
 def signature(text: Column) -> Column:
     """The Order MinHash signature of a text as an array of ``COMPONENTS`` integers."""
 
-    def select(sample: Column) -> Column:
-        def component(j: Column) -> Column:
-            ranked = F.transform(sample, lambda g, i: F.xxhash64(g, j).bitwiseAND(F.lit(-256).cast("long")).bitwiseOR(i.cast("long")))
+    def select(kmers: Column) -> Column:
+        hashes, places = kmers["hashes"], kmers["places"]
 
-            def tuple_hash(r: Column) -> Column:
-                a = F.get(r, F.lit(0)).bitwiseAND(F.lit(255).cast("long")).cast("int")
-                b = F.coalesce(F.get(r, F.lit(1)), F.get(r, F.lit(0))).bitwiseAND(F.lit(255).cast("long")).cast("int")
-                return F.hash(F.get(sample, F.least(a, b)), F.get(sample, F.greatest(a, b)))
+        def chosen(a: Column, b: Column) -> Column:
+            swap = F.get(places, a) > F.get(places, b)
+            return F.hash(F.get(hashes, F.when(swap, b).otherwise(a)), F.get(hashes, F.when(swap, a).otherwise(b)))
 
-            return _let(F.sort_array(ranked), tuple_hash)
+        def two_smallest(ranks: Column) -> Column:
+            def second(a: Column) -> Column:
+                rest = F.least(F.array_min(F.slice(ranks, 1, a)), F.array_min(F.slice(ranks, a + 2, F.size(ranks))))
+                return _let(F.coalesce((F.array_position(ranks, rest) - 1).cast("int"), a), lambda b: chosen(a, b))
 
-        return F.transform(F.sequence(F.lit(1), F.lit(COMPONENTS)), component)
+            return _let((F.array_position(ranks, F.array_min(ranks)) - 1).cast("int"), second)
 
-    def below(hashes: Column) -> Column:
-        return _let(_smallest(hashes), lambda most: F.filter(hashes, lambda h: h <= most))
+        return F.transform(
+            F.sequence(F.lit(1), F.lit(COMPONENTS)), lambda j: _let(F.transform(hashes, lambda g: F.xxhash64(g, j)), two_smallest)
+        )
 
-    kmers = _let(_kmers(F.coalesce(text, F.lit(""))), below)
-    return _let(_let(_let(kmers, _numbered), below), select)
+    return _let(_let(_kmers(F.coalesce(text, F.lit(""))), _numbered), select)
 
 
 def likeness(a: Column, b: Column) -> Column:

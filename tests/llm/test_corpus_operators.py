@@ -162,6 +162,29 @@ def test_fingerprints_follow_word_order(spark):
     assert row["x"] < 0.9  # the same words in another order
 
 
+def test_fingerprints_draw_on_all_word_pairs(spark):
+    from pyspark.sql import functions as F
+    from seiscut.llm.order_minhash import likeness, signature
+
+    words = [f"w{i}" for i in range(600)]
+    changed = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(600)]
+    whole = signature(F.lit(" ".join(words)))
+    # 24 components with two pairs each hang on about 90 words, and new pairs displace them about as often.
+    assert rows(spark, changed).where(likeness(signature(F.col("text")), whole) < 1).count() > 140
+
+
+def test_repeated_word_pairs_are_numbered_in_text_order(spark):
+    from pyspark.sql import functions as F
+    from seiscut.llm.order_minhash import _kmers, _numbered
+
+    texts = ["ab cd " * 700 + "ef ab cd gh", "ab cd " * 300, "ab cd ef", "ab", ""]
+    got = rows(spark, texts).select("doc_id", _numbered(_kmers(F.col("text"))).alias("k")).orderBy("doc_id").collect()
+    at = [dict(zip(r["k"]["places"], r["k"]["hashes"], strict=True)) for r in got]
+    assert [sorted(x) for x in at] == [list(range(n)) for n in (1403, 599, 2, 1, 0)]
+    assert all(len({*x.values()}) == len(x) for x in at)
+    assert all(at[0][i] == h for i, h in at[1].items()) and at[2][0] == at[0][0]
+
+
 def test_mix_keeps_every_source_within_a_block_of_its_share():
     from seiscut.llm.mixing import one_period, shares
 
