@@ -43,13 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents so that sources keep their target shares throughout."""
-    return in_mixed_order(docs)
+    """Order the documents so that sources keep their target shares throughout; ``mix_position`` keeps the order."""
+    return in_mixed_order(docs, place_col="mix_position")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Pack the documents into training sequences that follow the mixed order."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order_col="mix_position")
 
 
 STAGES = [

@@ -140,14 +140,18 @@ def mix_sources(
     return placed.select("doc_id", F.col("name").alias("source"), "mix_block", position.alias("mix_position"))
 
 
-def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, **options) -> DataFrame:
+def in_mixed_order(
+    docs: DataFrame, weights: Mapping[str | None, float] | None = None, *, place_col: str | None = None, **options
+) -> DataFrame:
     """The documents, columns unchanged, dealt out and sorted in the mixed order.
 
     Written as Parquet, the files follow each other in that order. Rows that
-    share an id stand at the place of the first of them.
+    share an id stand at the place of the first of them. With ``place_col``, a
+    column of that name keeps each row's place for later steps.
     """
     id_col = options.get("id_col", "doc_id")
     places = mix_sources(docs, weights, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.min("mix_position").alias("_place"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = docs.join(places, F.col(id_col).eqNullSafe(F.col("_id")))
-    return placed.repartitionByRange(n, "_place").sortWithinPartitions("_place").drop("_id", "_place")
+    dealt = placed.repartitionByRange(n, "_place").sortWithinPartitions("_place").drop("_id")
+    return dealt.withColumnRenamed("_place", place_col) if place_col else dealt.drop("_place")

@@ -7,6 +7,10 @@ a window exactly are the columns of a non-negative least-squares problem, whose
 solution says how often to use each of them. Rounded down, the counts never take
 more pieces than there are; the rest is packed greedily, longest first.
 
+The windows of every combination are spread evenly over the whole, and each takes
+the next pieces of its lengths. So sequences follow the order of the documents from
+start to end, whatever their lengths.
+
 Only the histogram and the list of combinations, both bounded by the window, pass
 through the driver. Pieces find their places by their number within their length.
 
@@ -22,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seiscut.llm.numbering import positions
@@ -35,6 +39,9 @@ REMEMBERED_WORDS = 1_000_000
 #: Bytes of text whose unknown words are encoded together, and words encoded in one call.
 CHUNK_BYTES, ENCODED_WORDS = 1 << 22, 20_000
 
+#: Windows of one combination that are listed from one row.
+LISTED_WINDOWS = 10_000
+
 _TOKENIZERS: dict[str, tuple] = {}
 
 
@@ -75,16 +82,21 @@ def _word_ids(path: str, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
             yield np.frombuffer(b"".join([known[w] for w in words]), "<u4")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, end_id: int, window: int, id_col: str = "doc_id", text_col: str = "text", order_col: str | None = None
+) -> DataFrame:
     """Tokenise whole texts and cut them at multiples of ``window``.
 
     Returns one row per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32``
     (of the piece's ids as little-endian unsigned 32-bit integers) and
-    ``doc_tokens``, the document's ids in all, its end token included.
+    ``doc_tokens``, the document's ids in all, its end token included, and
+    ``place``, the document's value of ``order_col`` (its id if not given).
     """
-    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
+    place = F.col(order_col or id_col).alias("place")
+    source = docs.select(F.col(id_col).alias("doc_id"), place, F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     end = np.array([end_id], "<u4").tobytes()
-    schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
+    kinds = {c: source.schema[c].dataType.simpleString() for c in ("doc_id", "place")}
+    schema = f"doc_id {kinds['doc_id']}, start long, length long, ids_crc32 long, doc_tokens long, place {kinds['place']}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,8 +109,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int, id_c
                     rows.append(i)
                     out.append((start, len(part) // 4, zlib.crc32(part), n))
             numbers = np.array(out, np.int64).reshape(-1, 4).T
-            columns = [batch.column("doc_id").take(pa.array(rows, pa.int64())), *map(pa.array, numbers)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            ids, places = (batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "place"))
+            columns = [ids, *map(pa.array, numbers), places]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "place"])
 
     ship_package(docs.sparkSession)
     return source.mapInArrow(cut, schema)
@@ -181,6 +194,25 @@ def window_patterns(histogram: np.ndarray) -> list[tuple[dict[int, int], int]]:
     return chosen
 
 
+def _openings(spark: SparkSession, patterns: list[tuple[dict[int, int], int]]) -> DataFrame:
+    """Number all windows, each pattern's spread evenly, and their openings within each size.
+
+    Returns ``sequence_id``, ``size`` and ``number``: the piece with that number among
+    the pieces of its size belongs there.
+    """
+    listed = [
+        (k, times, first, min(first + LISTED_WINDOWS, times) - 1, [s for s, n in pattern.items() for _ in range(n)])
+        for k, (pattern, times) in enumerate(patterns)
+        for first in range(0, times, LISTED_WINDOWS)
+    ]
+    rows = spark.createDataFrame(listed, "pattern long, times long, first long, last long, sizes array<int>")
+    windows = rows.withColumn("turn", F.explode(F.sequence("first", "last"))).select(
+        F.lit(0).alias("all"), ((F.col("turn") + 0.5) / F.col("times")).alias("at"), "pattern", "sizes"
+    )
+    numbered = positions(windows, "all", ["at", "pattern"], "sequence_id")
+    return positions(numbered.select("sequence_id", F.explode("sizes").alias("size")), "size", ["sequence_id"], "number")
+
+
 def pack(
     docs: DataFrame,
     tokenizer: str,
@@ -189,37 +221,24 @@ def pack(
     window: int = 4096,
     id_col: str = "doc_id",
     text_col: str = "text",
+    order_col: str | None = None,
 ) -> DataFrame:
     """Place every token of every document in a training sequence of at most ``window`` tokens.
 
     ``tokenizer`` is the path of a tokenizer file that all workers can read.
-    Returns the rows of :func:`token_pieces` with their ``sequence_id`` and
-    ``offset`` in it.
+    Sequences follow the documents by ascending ``order_col``, or by id if not given.
+    Returns ``doc_id``, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens`` of
+    :func:`token_pieces` with their ``sequence_id`` and ``offset`` in it.
     """
     size = F.ceil(F.col("length") / STEP).cast("int")
-    pieces = materialize(token_pieces(docs, tokenizer, end_id, window, id_col, text_col).withColumn("size", size))
+    pieces = materialize(token_pieces(docs, tokenizer, end_id, window, id_col, text_col, order_col).withColumn("size", size))
     histogram = np.zeros(-(-window // STEP) + 1, np.int64)
     for row in pieces.groupBy("size").count().collect():
         histogram[row["size"]] = row["count"]
-    taken, shares, sequence = np.zeros(len(histogram), np.int64), [], 0
-    for pattern, times in window_patterns(histogram):
-        for s, n in pattern.items():
-            shares.append((s << 40 | int(taken[s]), n, sequence))
-            taken[s] += n * times
-        sequence += times
-    first, each, base = np.array(sorted(shares), np.int64).reshape(-1, 3).T
-    numbered = positions(pieces, "size", ["doc_id", "start"], "number")
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key = np.asarray(batch.column("size")).astype(np.int64) << 40 | np.asarray(batch.column("number"))
-            share = np.searchsorted(first, key, side="right") - 1
-            ids = base[share] + (key - first[share]) // each[share]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(ids)], [*batch.schema.names[:5], "sequence_id"])
-
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    schema = ", ".join(f"{c} {pieces.schema[c].dataType.simpleString()}" for c in columns) + ", sequence_id long"
-    placed = numbered.select(*columns, "size", "number").mapInArrow(place, schema)
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "ids_crc32")
+    openings = _openings(docs.sparkSession, window_patterns(histogram))
+    placed = positions(pieces, "size", ["place", "doc_id", "start"], "number").join(openings, ["size", "number"])
+    before = Window.partitionBy("sequence_id").orderBy("place", "doc_id", "start", "ids_crc32", "length")
     offset = F.coalesce(F.sum("length").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return placed.withColumn("offset", offset)
+    return placed.withColumn("offset", offset).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

@@ -236,6 +236,19 @@ def test_packing_places_every_token_once(spark):
     assert len(sequences) <= sum(found.values()) / 4096 * 1.05 + 1
 
 
+def test_sequences_follow_the_source_mix(spark):
+    import corpus_pipeline
+
+    source = ["first"] * 300 + ["second"] * 300  # ids are assigned source by source
+    docs = rows(spark, [invented(150, 1)] * 600, source=source)
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    out = corpus_pipeline.sequences(spark, mixed, "").collect()
+    half = max(r["sequence_id"] for r in out) / 2
+    early = [source[r["doc_id"]] for r in out if r["sequence_id"] < half]
+    assert len({r["doc_id"] for r in out}) == 600
+    assert 0.35 < early.count("first") / len(early) < 0.65
+
+
 def test_quality_separates_held_out_texts(spark):
     from seiscut.llm.quality import quality_of_documents
 
