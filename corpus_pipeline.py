@@ -8,8 +8,10 @@ copies; the rest is interleaved by source and packed into sequences.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seiscut.llm.exact_dedup import exact_duplicates
 from seiscut.llm.mixing import in_mixed_order
@@ -26,20 +28,25 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return scored.where("_quality_label = 1").select(*docs.columns)
 
 
-def _without(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that their group keeps, columns unchanged."""
-    gone = groups.where("not kept").select("doc_id").distinct()
-    return docs.join(gone.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+def _one_of_each(docs: DataFrame, find: Callable[..., DataFrame]) -> DataFrame:
+    """The row that each group of ``find`` keeps, columns unchanged.
+
+    Rows are told apart by a key of their own, since ids may repeat: of a row that
+    was loaded twice one stays, and another text under the same id is not lost.
+    """
+    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    gone = find(keyed, id_col="_row").where("not kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(gone.hint("merge"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose texts differ in white space only."""
-    return _without(docs, exact_duplicates(docs))
+    return _one_of_each(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by three quarters of common shingles."""
-    return _without(docs, near_duplicates(docs))
+    return _one_of_each(docs, near_duplicates)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

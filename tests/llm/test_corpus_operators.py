@@ -249,6 +249,16 @@ def test_sequences_follow_the_source_mix(spark):
     assert 0.35 < early.count("first") / len(early) < 0.65
 
 
+def test_copies_are_dropped_by_row(spark):
+    import corpus_pipeline
+
+    a, b, c = (invented(80, s) for s in (1, 2, 3))
+    data = [(1, a)] * 30 + [(2, b), (3, b), (3, c)]  # a row loaded many times, and two texts under one id
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    for drop in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(r["text"] for r in drop(spark, docs, "").collect()) == sorted([a, b, c])
+
+
 def test_quality_separates_held_out_texts(spark):
     from seiscut.llm.quality import quality_of_documents
 
