@@ -18,9 +18,11 @@ from seiscut.llm.mixing import mix_sources
 from seiscut.llm.near_dedup import near_duplicates
 from seiscut.llm.order_minhash import fingerprints_with_edits
 from seiscut.llm.packing import pack
+from seiscut.llm.pattern_packing import pack_whole
 from seiscut.llm.quality import quality_of_documents
 from seiscut.llm.repeated_passages import remove_repeated_passages
 from seiscut.llm.token_counts import tokens_by_section
+from seiscut.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +89,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose texts differ in white space only."""
     return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project all embeddings on their eight leading components, each scaled to unit variance."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def whole_document_windows(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into as few windows of 1,024 tokens as possible, cutting only longer ones."""
+    return pack_whole(_table(spark, folder, "documents"), tokenizer or _tokenizer("byte_bpe_50k.json"))
