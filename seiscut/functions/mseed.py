@@ -1,32 +1,47 @@
-"""miniSEED 2 record codec in NumPy, used inside Spark tasks.
+"""miniSEED codec in NumPy, used inside Spark tasks.
 
 These helpers run on executors, over one file's bytes or one batch of
-records; Spark partitions and shuffles the work around them. Layout (SEED
-2.4 fixed header, big-endian): sequence 0-5, quality 6, station 8-12,
-location 13-14, channel 15-17, network 18-19, start time 20-29 (year, day of
-year, hour, minute, second, unused, 0.1 ms ticks), sample count 30, rate
-factor 32, rate multiplier 34, activity flags 36, blockette count 39, time
-correction 40, data offset 44, first blockette 46. Blockette 1000 holds the
-encoding, word order and log2 of the record length; 1001 adds microseconds;
-100 overrides the sample rate.
+records; Spark partitions and shuffles the work around them. Both format
+versions are read and written.
+
+Version 2 (SEED 2.4 fixed header, either byte order): sequence 0-5, quality 6,
+station 8-12, location 13-14, channel 15-17, network 18-19, start time 20-29
+(year, day of year, hour, minute, second, unused, 0.1 ms ticks), sample count
+30, rate factor 32, rate multiplier 34, activity flags 36, blockette count 39,
+time correction 40, data offset 44, first blockette 46. Blockette 1000 holds
+the encoding, word order and log2 of the record length; 1001 adds
+microseconds; 100 overrides the sample rate.
+
+Version 3 (40-byte little-endian header): "MS" 0, version 2, flags 3, nanosecond
+4, year 8, day of year 10, hour, minute, second 12-14, encoding 15, sample rate
+16 (a negative one is a period), sample count 24, CRC-32C of the record 28,
+publication version 32, length of the identifier 33, of the extra headers 34
+and of the payload 36. A record whose checksum is wrong is not a record.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import struct
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-# Quality indicators a record header may carry.
+# Quality indicators a version 2 header may carry.
 QUALITY_BYTES = b"DRQM"
+# The same qualities as publication versions of version 3.
+PUBLICATION_QUALITY = {1: "R", 2: "D", 3: "Q", 4: "M"}
 # Encoding codes: text, int16, int32, float32, float64, Steim-1, Steim-2.
 ENC_TEXT, ENC_INT16, ENC_INT32, ENC_FLOAT32, ENC_FLOAT64, ENC_STEIM1, ENC_STEIM2 = 0, 1, 3, 4, 5, 10, 11
 FIXED_WIDTH = {ENC_INT16: (2, "i2"), ENC_INT32: (4, "i4"), ENC_FLOAT32: (4, "f4"), ENC_FLOAT64: (8, "f8")}
 SAMPLE_TYPE = {ENC_TEXT: "t", ENC_INT16: "i", ENC_INT32: "i", ENC_FLOAT32: "f", ENC_FLOAT64: "d",
                ENC_STEIM1: "i", ENC_STEIM2: "i"}
 KNOWN_ENCODINGS = frozenset(SAMPLE_TYPE)
+STEIM = (ENC_STEIM1, ENC_STEIM2)
+# Fixed part of a version 3 header, and where its checksum lies.
+V3_HEADER = struct.Struct("<2sBBIHHBBBBdIIBBHI")
+_V3_CHECKSUM = 28
 
 _EPOCH = _dt.date(1970, 1, 1)
 _YEAR_DAYS: dict[int, int] = {}
@@ -54,6 +69,49 @@ def sample_rate(factor: int, multiplier: int) -> float:
     return 0.0
 
 
+# --- checksum ---------------------------------------------------------------
+
+# Bytes whose contributions to a checksum are looked up together.
+_CRC_BLOCK = 1024
+
+
+def _crc_tables() -> np.ndarray:
+    """What each byte value adds to a CRC-32C, by its distance from the end of a block."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, (table >> 1) ^ np.uint32(0x82F63B78), table >> 1).astype(np.uint32)
+    rows = [table]
+    for _ in range(_CRC_BLOCK - 1):
+        rows.append((rows[-1] >> 8) ^ table[rows[-1] & 0xFF])
+    return np.stack(rows[::-1])
+
+
+_CRC = _crc_tables()
+
+
+def crc32c(data: bytes) -> int:
+    """CRC-32C of some bytes, looked up for a whole block at a time."""
+    blocks = max(1, -(-len(data) // _CRC_BLOCK))
+    padded = np.zeros(blocks * _CRC_BLOCK, np.uint8)  # zeros in front change nothing
+    padded[len(padded) - len(data):] = np.frombuffer(data, np.uint8)
+    if len(data) < 4:  # too short to hold the initial value, which then acts byte by byte
+        crc = 0xFFFFFFFF
+        for byte in data:
+            crc = (crc >> 8) ^ int(_CRC[-1][(crc ^ byte) & 0xFF])
+        return crc ^ 0xFFFFFFFF
+    first = len(padded) - len(data)
+    padded[first:first + 4] ^= 0xFF
+    parts = np.bitwise_xor.reduce(_CRC[np.arange(_CRC_BLOCK), padded.reshape(blocks, _CRC_BLOCK)], axis=1)
+    crc = 0
+    for part in parts.tolist():
+        carried = _CRC[(0, 1, 2, 3), (crc & 0xFF, (crc >> 8) & 0xFF, (crc >> 16) & 0xFF, crc >> 24)]
+        crc = part ^ int(np.bitwise_xor.reduce(carried))
+    return crc ^ 0xFFFFFFFF
+
+
+# --- headers ----------------------------------------------------------------
+
+
 @dataclass
 class Header:
     """Parsed header fields of one record."""
@@ -73,17 +131,23 @@ class Header:
     reclen: int
     data_offset: int
     b1001_at: int  # position of blockette 1001 in the record, -1 if absent
+    format_version: int = 2
 
 
-def _header_at(buf: bytes, p: int, end: int) -> Header | None:
-    """Header of a record starting at ``p``, or None if no record starts there."""
-    if p + 48 > end:
+def _clock_ns(year: int, doy: int, hh: int, mi: int, ss: int) -> int | None:
+    """Epoch ns of a header's date and time to the second; None if impossible."""
+    if not (1 <= doy <= 366) or hh > 23 or mi > 59 or ss > 60 or year < 1678 or year > 2261:
         return None
-    if not buf[p:p + 6].isdigit() or buf[p + 6] not in QUALITY_BYTES:
+    return ((_year_start_days(year) + doy - 1) * 86400 + hh * 3600 + mi * 60 + ss) * 1_000_000_000
+
+
+def _v2_header(buf: bytes, p: int, end: int, order: str) -> Header | None:
+    """Header of a version 2 record of the given byte order at ``p``, or None."""
+    if p + 48 > end or not buf[p:p + 6].isdigit() or buf[p + 6] not in QUALITY_BYTES:
         return None
     nblk = buf[p + 39]
-    b = struct.unpack_from(">H", buf, p + 46)[0]
-    enc = order = exp = -1
+    b = struct.unpack_from(order + "H", buf, p + 46)[0]
+    enc = word_order = exp = -1
     rate_override = None
     b1001 = -1
     usec = 0
@@ -91,16 +155,16 @@ def _header_at(buf: bytes, p: int, end: int) -> Header | None:
     while b and seen < max(nblk, 1) + 8:
         if b < 48 or p + b + 4 > end:
             return None
-        btype, nxt = struct.unpack_from(">HH", buf, p + b)
+        btype, nxt = struct.unpack_from(order + "HH", buf, p + b)
         if btype == 1000:
             if p + b + 7 > end:
                 return None
-            enc, order, exp = buf[p + b + 4], buf[p + b + 5], buf[p + b + 6]
+            enc, word_order, exp = buf[p + b + 4], buf[p + b + 5], buf[p + b + 6]
         elif btype == 1001 and p + b + 6 <= end:
             usec = struct.unpack_from(">b", buf, p + b + 5)[0]
             b1001 = b
         elif btype == 100 and p + b + 8 <= end:
-            rate_override = struct.unpack_from(">f", buf, p + b + 4)[0]
+            rate_override = struct.unpack_from(order + "f", buf, p + b + 4)[0]
         seen += 1
         if nxt and nxt <= b:
             break
@@ -110,38 +174,69 @@ def _header_at(buf: bytes, p: int, end: int) -> Header | None:
     reclen = 1 << exp
     if p + reclen > end:
         return None
-    year, doy, hh, mi, ss, _unused, ticks = struct.unpack_from(">HHBBBBH", buf, p + 20)
-    nsamp, factor, mult = struct.unpack_from(">Hhh", buf, p + 30)
-    act = buf[p + 36]
-    tcorr = struct.unpack_from(">i", buf, p + 40)[0]
-    data_off = struct.unpack_from(">H", buf, p + 44)[0]
-    if not (1 <= doy <= 366) or hh > 23 or mi > 59 or ss > 60 or year < 1678 or year > 2261:
+    year, doy, hh, mi, ss, _unused, ticks = struct.unpack_from(order + "HHBBBBH", buf, p + 20)
+    nsamp, factor, mult = struct.unpack_from(order + "Hhh", buf, p + 30)
+    t = _clock_ns(year, doy, hh, mi, ss)
+    if t is None:
         return None
-    secs = (_year_start_days(year) + doy - 1) * 86400 + hh * 3600 + mi * 60 + ss
-    t = (secs * 10000 + ticks) * 100_000 + usec * 1000
-    if tcorr and not (act & 0x02):
+    t += ticks * 100_000 + usec * 1000
+    tcorr = struct.unpack_from(order + "i", buf, p + 40)[0]
+    if tcorr and not (buf[p + 36] & 0x02):
         t += tcorr * 100_000
-    rate = float(rate_override) if rate_override else sample_rate(factor, mult)
     return Header(
         offset=p, sequence=int(buf[p:p + 6]), quality=chr(buf[p + 6]),
         station=buf[p + 8:p + 13].decode("ascii", "replace").strip(),
         location=buf[p + 13:p + 15].decode("ascii", "replace").strip(),
         channel=buf[p + 15:p + 18].decode("ascii", "replace").strip(),
         network=buf[p + 18:p + 20].decode("ascii", "replace").strip(),
-        start_ns=t, nsamples=nsamp, samplerate=rate, encoding=enc, word_order=order,
-        reclen=reclen, data_offset=data_off, b1001_at=b1001,
+        start_ns=t, nsamples=nsamp, samplerate=float(rate_override) if rate_override else sample_rate(factor, mult),
+        encoding=enc, word_order=word_order, reclen=reclen,
+        data_offset=struct.unpack_from(order + "H", buf, p + 44)[0], b1001_at=b1001,
     )
 
 
-def _candidates(a: np.ndarray, n: int) -> np.ndarray:
-    """Positions where six ASCII digits are followed by a quality indicator."""
-    dig = (a >= 48) & (a <= 57)
-    ok = dig[0:n].copy()
+def _v3_header(buf: bytes, p: int, end: int) -> Header | None:
+    """Header of a version 3 record at ``p`` with a right checksum, or None."""
+    if p + V3_HEADER.size > end:
+        return None
+    (mark, version, _flags, ns, year, doy, hh, mi, ss, enc, rate, nsamp, crc, publication,
+     id_length, extra_length, payload_length) = V3_HEADER.unpack_from(buf, p)
+    data_offset = V3_HEADER.size + id_length + extra_length
+    stop = p + data_offset + payload_length
+    t = _clock_ns(year, doy, hh, mi, ss)
+    if mark != b"MS" or version != 3 or t is None or ns > 999_999_999 or stop > end:
+        return None
+    at = p + _V3_CHECKSUM
+    if crc32c(buf[p:at] + bytes(4) + buf[at + 4:stop]) != crc:
+        return None
+    name = buf[p + V3_HEADER.size:p + V3_HEADER.size + id_length].decode("utf-8", "replace")
+    network, station, location, *channel = [*name.removeprefix("FDSN:").split("_"), "", "", ""][:6]
+    return Header(
+        offset=p, sequence=0, quality=PUBLICATION_QUALITY.get(publication, str(publication)),
+        station=station, location=location, channel="".join(channel), network=network,
+        start_ns=t + ns, nsamples=nsamp, samplerate=-1.0 / rate if rate < 0 else rate, encoding=enc,
+        word_order=int(enc in STEIM), reclen=stop - p, data_offset=data_offset, b1001_at=-1, format_version=3,
+    )
+
+
+def _header_at(buf: bytes, p: int, end: int) -> Header | None:
+    """Header of a record starting at ``p``, or None if no record starts there."""
+    if buf[p] == ord("M"):
+        return _v3_header(buf, p, end)
+    return _v2_header(buf, p, end, ">") or _v2_header(buf, p, end, "<")
+
+
+def _candidates(a: np.ndarray) -> np.ndarray:
+    """Positions that look like a record: six digits and a quality indicator, or "MS" and 3."""
+    n = len(a) - 6
+    digit = (a >= 48) & (a <= 57)
+    v2 = digit[:n].copy()
     for k in range(1, 6):
-        ok &= dig[k:k + n]
-    q = a[6:6 + n]
-    ok &= (q == 68) | (q == 82) | (q == 81) | (q == 77)
-    return np.flatnonzero(ok)
+        v2 &= digit[k:k + n]
+    q = a[6:]
+    v2 &= (q == 68) | (q == 82) | (q == 81) | (q == 77)
+    v3 = (a[:n] == 77) & (a[1:n + 1] == 83) & (a[2:n + 2] == 3)
+    return np.flatnonzero(v2 | v3)
 
 
 def find_records(buf: bytes, start: int = 0, stop: int | None = None, end: int | None = None) -> list[Header]:
@@ -153,16 +248,16 @@ def find_records(buf: bytes, start: int = 0, stop: int | None = None, end: int |
     """
     end = len(buf) if end is None else min(end, len(buf))
     stop = end if stop is None else min(stop, end)
-    if end - start < 48 or stop <= start:
+    if end - start < V3_HEADER.size or stop <= start:
         return []
-    a = np.frombuffer(buf, dtype=np.uint8, count=end - start, offset=start)
-    n = min(end - start - 47, stop - start)
     out: list[Header] = []
     nxt = start
-    for c in _candidates(a, n):
+    for c in _candidates(np.frombuffer(buf, dtype=np.uint8, count=end - start, offset=start)):
         p = start + int(c)
         if p < nxt:
             continue
+        if p >= stop:
+            break
         h = _header_at(buf, p, end)
         if h is not None:
             out.append(h)
@@ -170,129 +265,112 @@ def find_records(buf: bytes, start: int = 0, stop: int | None = None, end: int |
     return out
 
 
-def stray_runs(length: int, records: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Maximal (start, length) runs of a file not covered by (offset, reclen) records."""
-    runs = []
-    pos = 0
-    for off, rl in sorted(records):
-        if off > pos:
-            runs.append((pos, off - pos))
-        pos = max(pos, off + rl)
-    if pos < length:
-        runs.append((pos, length - pos))
-    return runs
+# --- decoding -------------------------------------------------------------
 
+# Bit fields of a Steim word: (level or 0 for both, code of the word, its two leading bits or None, fields, bits of each).
+_FIELDS = [
+    (0, 1, None, 4, 8), (1, 2, None, 2, 16), (1, 3, None, 1, 32),
+    (2, 2, 1, 1, 30), (2, 2, 2, 2, 15), (2, 2, 3, 3, 10),
+    (2, 3, 0, 5, 6), (2, 3, 1, 6, 5), (2, 3, 2, 7, 4),
+]
 
-# --- decoding -------------------------------------------------------------
 
+def steim_samples(payloads: Sequence[bytes], counts: Sequence[int], order: str, level: int) -> list[np.ndarray | None]:
+    """Samples of many Steim payloads, all of whose words are unpacked together.
 
-def _steim_diffs(payload: bytes, order: str, level: int) -> tuple[list[int], int, int] | None:
-    """Differences and the forward and reverse integration constants."""
-    nframes = len(payload) // 64
-    if nframes == 0:
-        return None
-    words = np.frombuffer(payload[:nframes * 64], dtype=order + "u4").reshape(nframes, 16)
-    diffs: list[int] = []
-    x0 = xn = 0
-    for f in range(nframes):
-        w0 = int(words[f, 0])
-        for i in range(1, 16):
-            code = (w0 >> (30 - 2 * i)) & 3
-            w = int(words[f, i])
-            if f == 0 and i == 1:
-                x0 = w - (1 << 32) if w & 0x80000000 else w
-                continue
-            if f == 0 and i == 2:
-                xn = w - (1 << 32) if w & 0x80000000 else w
-                continue
-            if code == 0:
-                continue
-            if code == 1:
-                diffs.extend(_signed(w >> s, 8) for s in (24, 16, 8, 0))
-                continue
-            if level == 1:
-                if code == 2:
-                    diffs.extend(_signed(w >> s, 16) for s in (16, 0))
-                else:
-                    diffs.append(_signed(w, 32))
-                continue
-            dnib = (w >> 30) & 3
-            if code == 2:
-                if dnib == 1:
-                    diffs.append(_signed(w, 30))
-                elif dnib == 2:
-                    diffs.extend(_signed(w >> s, 15) for s in (15, 0))
-                elif dnib == 3:
-                    diffs.extend(_signed(w >> s, 10) for s in (20, 10, 0))
-                else:
-                    return None
-            else:
-                if dnib == 0:
-                    diffs.extend(_signed(w >> s, 6) for s in (24, 18, 12, 6, 0))
-                elif dnib == 1:
-                    diffs.extend(_signed(w >> s, 5) for s in (25, 20, 15, 10, 5, 0))
-                elif dnib == 2:
-                    diffs.extend(_signed(w >> s, 4) for s in (24, 20, 16, 12, 8, 4, 0))
-                else:
-                    return None
-    return diffs, x0, xn
-
-
-def _signed(v: int, bits: int) -> int:
-    v &= (1 << bits) - 1
-    return v - (1 << bits) if v & (1 << (bits - 1)) else v
-
-
-def decode_payload(raw: bytes, encoding: int, nsamples: int, word_order: int, data_offset: int):
-    """Decode one record's payload.
-
-    Returns ``(sample_type, values, text)``: values is a float64 array for
-    numeric encodings, text the ASCII payload for encoding 0; ``None`` when the
-    encoding is unknown or the payload does not hold ``nsamples`` values.
+    None for a payload that does not hold its ``counts`` samples, has a word of no
+    known kind, or whose last sample differs from the one that its header states.
     """
-    if encoding not in KNOWN_ENCODINGS or data_offset < 48 or data_offset > len(raw):
-        return None
-    payload = raw[data_offset:]
-    order = ">" if word_order != 0 else "<"
-    if encoding == ENC_TEXT:
-        if nsamples > len(payload):
-            return None
-        return "t", None, payload[:nsamples].decode("ascii", "replace")
-    if encoding in FIXED_WIDTH:
-        width, code = FIXED_WIDTH[encoding]
-        if nsamples * width > len(payload):
-            return None
-        vals = np.frombuffer(payload, dtype=order + code, count=nsamples).astype(np.float64)
-        return SAMPLE_TYPE[encoding], vals, None
-    got = _steim_diffs(payload, order, 1 if encoding == ENC_STEIM1 else 2)
-    if got is None:
-        return None
-    diffs, x0, xn = got
-    if nsamples == 0:
-        return "i", np.zeros(0), None
-    if len(diffs) < nsamples:
-        return None
-    vals = np.empty(nsamples, dtype=np.int64)
-    vals[0] = x0
-    if nsamples > 1:
-        vals[1:] = x0 + np.cumsum(np.asarray(diffs[1:nsamples], dtype=np.int64))
-    if vals[-1] != xn:
-        return None
-    return "i", vals.astype(np.float64), None
+    frames = [len(p) // 64 for p in payloads]
+    words = np.frombuffer(b"".join(p[:64 * n] for p, n in zip(payloads, frames)), order + "u4").reshape(-1, 16).astype(np.int64)
+    if not len(words):
+        return [None] * len(payloads)
+    codes = (words[:, :1] >> np.arange(30, -2, -2)) & 3
+    firsts = np.concatenate(([0], np.cumsum(frames)))
+    starts = firsts[:-1][np.array(frames) > 0]
+    codes[:, 0] = 0
+    codes[starts, 1:3] = 0  # the first and last sample
+    words_, codes_ = words.ravel(), codes.ravel()
+    values, held = np.zeros((len(words_), 7), np.int64), np.zeros(len(words_), np.int64)
+    for of, code, lead, fields, bits in _FIELDS:
+        if of in (0, level):
+            here = np.flatnonzero((codes_ == code) & (True if lead is None else words_ >> 30 == lead))
+            found = (words_[here, None] >> np.arange(bits * (fields - 1), -1, -bits)) & ((1 << bits) - 1)
+            values[here, :fields] = found - ((found >> (bits - 1)) << bits)
+            held[here] = fields
+    broken = np.add.reduceat((codes_ > 0) & (held == 0), starts * 16) if len(starts) else []
+    steps = values[np.arange(7) < held[:, None]]
+    ends = np.concatenate(([0], np.cumsum(held)))[firsts * 16]
+    signed = (words[:, 1:3] ^ (1 << 31)) - (1 << 31)
+    out: list[np.ndarray | None] = []
+    sound = iter(broken)
+    for k, (n, count) in enumerate(zip(frames, counts)):
+        if n == 0 or next(sound) or ends[k + 1] - ends[k] < count:
+            out.append(None)
+            continue
+        first, last = signed[firsts[k]]
+        found = first + np.concatenate(([0], np.cumsum(steps[ends[k] + 1:ends[k] + count])))[:count]
+        out.append(found.astype(np.float64) if count == 0 or found[-1] == last else None)
+    return out
+
+
+def decode_payloads(raws: Sequence[bytes | None], encodings: Sequence[int], counts: Sequence[int],
+                    word_orders: Sequence[int], data_offsets: Sequence[int]) -> list[tuple | None]:
+    """Decode the payloads of many records.
+
+    Gives for each ``(sample_type, values, text)``: values is a float64 array for
+    numeric encodings, text the payload for encoding 0; None when the encoding is
+    unknown or the payload does not hold the declared number of values.
+    """
+    out: list[tuple | None] = [None] * len(raws)
+    packed: dict[tuple[str, int], list[int]] = {}
+    for i, (raw, encoding, n, at) in enumerate(zip(raws, encodings, counts, data_offsets)):
+        if raw is None or encoding not in KNOWN_ENCODINGS or at < V3_HEADER.size or at > len(raw):
+            continue
+        order = ">" if word_orders[i] != 0 else "<"
+        if encoding in STEIM:
+            packed.setdefault((order, encoding), []).append(i)
+        elif encoding == ENC_TEXT:
+            if n <= len(raw) - at:
+                out[i] = "t", None, raw[at:at + n].decode("utf-8" if raw[:2] == b"MS" else "ascii", "replace")
+        else:
+            width, code = FIXED_WIDTH[encoding]
+            if n * width <= len(raw) - at:
+                values = np.frombuffer(raw, dtype=order + code, count=n, offset=at).astype(np.float64)
+                out[i] = SAMPLE_TYPE[encoding], values, None
+    for (order, encoding), rows in packed.items():
+        level = 1 if encoding == ENC_STEIM1 else 2
+        found = steim_samples([raws[i][data_offsets[i]:] for i in rows], [counts[i] for i in rows], order, level)
+        for i, values in zip(rows, found):
+            out[i] = None if values is None else ("i", values, None)
+    return out
+
+
+def decode_payload(raw: bytes, encoding: int, nsamples: int, word_order: int, data_offset: int) -> tuple | None:
+    """Decode one record's payload; see :func:`decode_payloads`."""
+    return decode_payloads([raw], [encoding], [nsamples], [word_order], [data_offset])[0]
 
 
 def decodable(raw: bytes, h: Header) -> bool:
-    """Whether the record's payload yields its declared samples (cheap for fixed widths)."""
-    if h.encoding not in KNOWN_ENCODINGS:
-        return False
-    payload_len = h.reclen - h.data_offset
-    if h.data_offset < 48 or payload_len < 0:
-        return False
-    if h.encoding == ENC_TEXT:
-        return h.nsamples <= payload_len
-    if h.encoding in FIXED_WIDTH:
-        return h.nsamples * FIXED_WIDTH[h.encoding][0] <= payload_len
-    return decode_payload(raw, h.encoding, h.nsamples, h.word_order, h.data_offset) is not None
+    """Whether the record's payload yields its declared samples."""
+    return decodable_records([raw], [h])[0]
+
+
+def decodable_records(raws: Sequence[bytes], headers: Sequence[Header]) -> list[bool]:
+    """For each record, whether its payload yields its declared samples; only Steim needs decoding for that."""
+    out = []
+    for h in headers:
+        width = 1 if h.encoding == ENC_TEXT else FIXED_WIDTH.get(h.encoding, (0, ""))[0]
+        room = h.reclen - h.data_offset
+        out.append(bool(width) and h.data_offset >= V3_HEADER.size and 0 <= h.nsamples * width <= room)
+    rows = [i for i, h in enumerate(headers) if h.encoding in STEIM]
+    if rows:
+        some = [headers[i] for i in rows]
+        found = decode_payloads([raws[i] for i in rows], [h.encoding for h in some], [h.nsamples for h in some],
+                                [h.word_order for h in some], [h.data_offset for h in some])
+        for i, values in zip(rows, found):
+            out[i] = values is not None
+    return out
 
 
 # --- encoding -------------------------------------------------------------
@@ -393,54 +471,79 @@ def _steim_payload(values: np.ndarray, level: int, capacity: int, order: str) ->
     return frames[:last_used].astype(order + "u4").tobytes(), kept
 
 
-def _set_start(rec: bytearray, start_ns: int, b1001_at: int) -> None:
-    us = (start_ns + 500) // 1000
-    secs, rem_us = divmod(us, 1_000_000)
+def _date_fields(secs: int) -> tuple[int, int, int, int, int]:
+    """Year, day of year, hour, minute and second of epoch seconds."""
     days, sod = divmod(secs, 86400)
     d = _EPOCH + _dt.timedelta(days=days)
-    doy = (d - _dt.date(d.year, 1, 1)).days + 1
-    hh, rest = divmod(sod, 3600)
-    mi, ss = divmod(rest, 60)
+    return d.year, (d - _dt.date(d.year, 1, 1)).days + 1, sod // 3600, sod // 60 % 60, sod % 60
+
+
+def _set_start(rec: bytearray, start_ns: int, b1001_at: int, order: str) -> None:
+    """Write a start time to the microsecond, or to 0.1 ms without a blockette 1001."""
+    unit = 1000 if b1001_at >= 0 else 100_000
+    us = (start_ns + unit // 2) // unit * unit // 1000
+    secs, rem_us = divmod(us, 1_000_000)
     ticks, sub = divmod(rem_us, 100)
-    if b1001_at < 0:
-        sub = 0
-    struct.pack_into(">HHBBBBH", rec, 20, d.year, doy, hh, mi, ss, 0, ticks)
+    year, doy, hh, mi, ss = _date_fields(secs)
+    struct.pack_into(order + "HHBBBBH", rec, 20, year, doy, hh, mi, ss, 0, ticks)
     if b1001_at >= 0:
         struct.pack_into(">b", rec, b1001_at + 5, sub)
 
 
+def sealed(record: bytearray) -> bytes:
+    """A version 3 record with its payload length and checksum filled in."""
+    id_length, extra_length = struct.unpack_from("<BH", record, 33)
+    struct.pack_into("<I", record, 36, len(record) - V3_HEADER.size - id_length - extra_length)
+    struct.pack_into("<I", record, _V3_CHECKSUM, 0)
+    struct.pack_into("<I", record, _V3_CHECKSUM, crc32c(bytes(record)))
+    return bytes(record)
+
+
+def _payload(values: np.ndarray, encoding: int, capacity: int, order: str) -> tuple[bytes, int]:
+    """As many leading values as fit ``capacity`` bytes, and their number."""
+    if encoding in FIXED_WIDTH:
+        width, code = FIXED_WIDTH[encoding]
+        kept = min(len(values), capacity // width)
+        return values[:kept].astype(order + code).tobytes(), kept
+    if encoding in STEIM:
+        return _steim_payload(values, 1 if encoding == ENC_STEIM1 else 2, capacity, order)
+    raise ValueError(f"cannot encode encoding {encoding}")
+
+
 def encode_records(raw: bytes, h: Header, values: np.ndarray, start_ns: int) -> list[bytes]:
     """Re-encode ``values`` as records shaped like the source record ``raw``.
 
-    Header fields are copied from the source; start time, sample count and
-    payload are replaced. Values that do not fit one record continue in the
-    next, starting at their own sample time.
+    Format version, byte order, encoding and all other header fields are those of
+    the source; start time, sample count and payload are replaced. Values that do
+    not fit one record continue in the next, starting at their own sample time.
     """
     out: list[bytes] = []
     remaining = np.asarray(values, dtype=np.float64)
-    t0 = start_ns
-    # A correction that readers still have to apply stays in the header, so it is taken off here.
-    applied = raw[36] & 0x02
-    correction_ns = 0 if applied else struct.unpack_from(">i", raw, 40)[0] * 100_000
-    capacity = h.reclen - h.data_offset
     order = ">" if h.word_order != 0 else "<"
-    first_index = 0
+    newer = raw[:2] == b"MS"
+    t0, first_index, correction_ns, capacity, header_order = start_ns, 0, 0, h.reclen - h.data_offset, ">"
+    if newer:
+        capacity = 64 * (len(remaining) + 3)  # records may have any length: room for a word a sample
+    else:
+        header_order = ">" if _v2_header(raw, 0, len(raw), ">") else "<"
+        # A correction that readers still have to apply stays in the header, so it is taken off here.
+        if not raw[36] & 0x02:
+            correction_ns = struct.unpack_from(header_order + "i", raw, 40)[0] * 100_000
     while len(remaining):
-        if h.encoding in FIXED_WIDTH:
-            width, code = FIXED_WIDTH[h.encoding]
-            kept = min(len(remaining), capacity // width)
-            payload = remaining[:kept].astype(order + code).tobytes()
-        elif h.encoding in (ENC_STEIM1, ENC_STEIM2):
-            payload, kept = _steim_payload(remaining, 1 if h.encoding == ENC_STEIM1 else 2, capacity, order)
-        else:
-            raise ValueError(f"cannot encode encoding {h.encoding}")
+        payload, kept = _payload(remaining, h.encoding, capacity, order)
         if kept == 0:
             raise ValueError("record too small for one sample")
-        rec = bytearray(raw[:h.data_offset]) + bytearray(h.reclen - h.data_offset)
-        rec[h.data_offset:h.data_offset + len(payload)] = payload
-        struct.pack_into(">H", rec, 30, kept)
-        _set_start(rec, t0 - correction_ns, h.b1001_at)
-        out.append(bytes(rec))
+        rec = bytearray(raw[:h.data_offset]) + payload
+        if newer:
+            secs, ns = divmod(t0, 1_000_000_000)
+            year, doy, hh, mi, ss = _date_fields(secs)
+            struct.pack_into("<IHHBBB", rec, 4, ns, year, doy, hh, mi, ss)
+            struct.pack_into("<I", rec, 24, kept)
+            out.append(sealed(rec))
+        else:
+            struct.pack_into(header_order + "H", rec, 30, kept)
+            _set_start(rec, t0 - correction_ns, h.b1001_at, header_order)
+            out.append(bytes(rec) + bytes(h.reclen - len(rec)))
         remaining = remaining[kept:]
         first_index += kept
         if h.samplerate > 0:

@@ -64,8 +64,7 @@ def decode_records(records: DataFrame, key_cols: Sequence[str]) -> DataFrame:
             offsets = [0]
             chunks = []
             valid = []
-            for i, raw in enumerate(raws):
-                got = mseed.decode_payload(raw, enc[i], ns[i], wo[i], do[i]) if raw is not None else None
+            for got in mseed.decode_payloads(raws, enc, ns, wo, do):
                 if got is None:
                     decoded.append(False)
                     types.append(None)
@@ -144,7 +143,8 @@ def classify_records(records: DataFrame) -> DataFrame:
     start, end = F.col("start_ns"), F.col("end_ns")
     outside = (we.isNotNull() & (start > we)) | (ws.isNotNull() & (end < ws))
     inside = (ws.isNull() | (start >= ws)) & (we.isNull() | (end <= we))
-    whole = (F.col("section_rate") <= 0) | inside | ~F.col("decodable") | (F.col("samplerate") <= 0)
+    text = F.col("encoding") == mseed.ENC_TEXT if "encoding" in records.columns else F.lit(False)
+    whole = (F.col("section_rate") <= 0) | inside | ~F.col("decodable") | (F.col("samplerate") <= 0) | text
     rate, n = F.col("samplerate"), F.col("nsamples").cast("long")
     first = F.when(ws.isNull(), F.lit(0).cast("long")).otherwise(_first_kept(start, rate, n, ws))
     last = F.when(we.isNull(), n - 1).otherwise(_last_kept(start, rate, n, we))

@@ -437,8 +437,7 @@ def minute_envelopes_job(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_records_job(spark: SparkSession, base: str) -> DataFrame:
     """Records of the planned ranges that need cutting, with header fields and raw bytes."""
-    s = service(spark, base).scanned.where(F.col("cut"))
-    return s.select(
+    return service(spark, base).scanned_cuts.select(
         "request_id", "seq", "offset", *CODES, "quality", "start_ns", "end_ns", "samplerate",
         "nsamples", "encoding", "reclen", "raw",
     )
@@ -446,8 +445,7 @@ def scan_records_job(spark: SparkSession, base: str) -> DataFrame:
 
 def trim_records_job(spark: SparkSession, base: str) -> DataFrame:
     """Boundary records cut to exactly their windows' samples."""
-    d = service(spark, base).decoded_kept.where(F.col("cut"))
-    return d.select(
+    return service(spark, base).trimmed.select(
         "request_id", "seq", "offset", "action", "first", "count", "new_start_ns",
         F.col("kept").alias("samples"),
     )

@@ -30,17 +30,11 @@ from seiscut.operators.ranges import (
 from seiscut.operators.records import classify_records, decode_records, kept_samples, repack_records
 from seiscut.operators.selections import selections
 from seiscut.session import keep, materialize
-from seiscut.sources.archive import scan_slices, slice_files
+from seiscut.sources.blocks import BLOCK, BlockTable, block_records, block_slices, over_blocks, read_blocks, store_archive
 from seiscut.sources.requests import dedupe_requests, parse_bodies
 
-# Bytes past a range's end that a record starting inside it may use.
-RECORD_PAD = 511
-
-_SCAN_KEYS = [
-    "request_id", "seq", "req_start_ns", "req_end_ns", "section_rate", "cut",
-    "section_bytes", "source", "sec_network", "sec_station", "sec_location",
-    "sec_channel", "sec_quality",
-]
+# What tells one cut of a record from another.
+_CUT = ["filename", "offset", "first", "count", "new_start_ns"]
 
 
 class WaveformService:
@@ -123,44 +117,82 @@ class WaveformService:
         return rewrite_paths(self.ranges.join(ok, "request_id", "left_semi"), self.rewrite)
 
     # --- reading and cutting --------------------------------------------------
+    #
+    # Requests overlap, so blocks are read and records decoded once for all of them;
+    # each request then takes its own part.
+
+    @cached_property
+    def archive(self) -> BlockTable:
+        """The archive's files as a block table."""
+        return store_archive(self.files)
 
     @cached_property
-    def scanned(self) -> DataFrame:
-        """Every record inside the planned range of every admitted (request, section)."""
-        r = self.ok_ranges.select(
+    def planned(self) -> DataFrame:
+        """The byte range of every admitted (request, section), with what its records need to know."""
+        return materialize(self.ok_ranges.select(
             "request_id", "seq", "filename", "range_start", "range_end",
             "req_start_ns", "req_end_ns",
             F.col("samplerate").alias("section_rate"),
             (F.col("cut_start") | F.col("cut_end")).alias("cut"),
-            F.col("bytes").alias("section_bytes"),
             source_name(F.col("network"), F.col("station"), F.col("location"), F.col("channel")).alias("source"),
             F.col("network").alias("sec_network"),
             F.col("station").alias("sec_station"),
             F.col("location").alias("sec_location"),
             F.col("channel").alias("sec_channel"),
             F.col("quality").alias("sec_quality"),
-        )
-        slices = slice_files(r, self.files, pad=RECORD_PAD)
-        return scan_slices(slices, _SCAN_KEYS)
+        ))
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """Each block that some admitted request reads, once; ``cut`` where a section in it is cut."""
+        wanted = over_blocks(self.planned).groupBy("filename", "block").agg(F.bool_or("cut").alias("cut"))
+        return read_blocks(self.archive, wanted)
+
+    @staticmethod
+    def _in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
+        """Give every range the records that start in it."""
+        found = records.withColumn("block", F.expr(f"offset div {BLOCK}")).join(over_blocks(ranges), ["filename", "block"])
+        return found.where("offset >= range_start and offset < range_end").drop("block", "range_start", "range_end")
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Every record that some admitted request reads, once; with raw bytes where sections are cut."""
+        return materialize(block_records(self.blocks, "cut"))
+
+    @cached_property
+    def scanned_cuts(self) -> DataFrame:
+        """Every record, raw bytes included, inside the planned range of every section to be cut."""
+        return self._in_ranges(block_records(self.blocks.where("cut")), self.planned.where("cut"))
 
     @cached_property
     def classified(self) -> DataFrame:
-        return materialize(classify_records(self.scanned))
+        """What happens to each record of each admitted (request, section); no raw bytes."""
+        return materialize(classify_records(self._in_ranges(self.records.drop("raw"), self.planned)))
+
+    def _decoded_kept(self, blocks: DataFrame, ranges: DataFrame) -> DataFrame:
+        records = block_records(blocks)
+        decoded = decode_records(records, [c for c in records.columns if c != "raw"])
+        kept = classify_records(self._in_ranges(decoded, ranges)).where(F.col("action") != "drop")
+        return kept.withColumn("kept", kept_samples(F.col("samples")))
 
     @cached_property
     def decoded_kept(self) -> DataFrame:
         """Kept records with their kept sample values (no raw bytes)."""
-        kept = self.classified.where(F.col("action") != "drop")
-        keys = [c for c in kept.columns if c != "raw"]
-        return decode_records(kept, keys).withColumn("kept", kept_samples(F.col("samples")))
+        return self._decoded_kept(self.blocks, self.planned)
+
+    @cached_property
+    def trimmed(self) -> DataFrame:
+        """Kept records of cut sections with their kept sample values."""
+        return self._decoded_kept(self.blocks.where("cut"), self.planned.where("cut"))
 
     @cached_property
     def repacked(self) -> DataFrame:
-        """Cut records re-encoded with exactly their kept samples."""
+        """Cut records re-encoded with exactly their kept samples; equal cuts of several requests are made once."""
         cut = self.classified.where(F.col("action") == "cut")
-        keys = [c for c in cut.columns]
-        dec = decode_records(cut, keys).withColumn("kept", kept_samples(F.col("samples")))
-        return materialize(repack_records(dec, ["request_id", "seq", "offset", "source", "reclen"]))
+        once = cut.select(*_CUT).distinct().join(self.records, ["filename", "offset"])
+        dec = decode_records(once, once.columns).withColumn("kept", kept_samples(F.col("samples")))
+        made = materialize(repack_records(dec, _CUT))
+        return cut.select("request_id", "seq", "source", "reclen", *_CUT).join(made, _CUT).drop("first", "count", "new_start_ns")
 
     # --- results -------------------------------------------------------------
 
@@ -213,26 +245,29 @@ class WaveformService:
             F.when(ok, F.coalesce(F.col("samples"), F.lit(0))).otherwise(0).cast("long").alias("samples"),
         )
 
+    @cached_property
+    def whole_slices(self) -> DataFrame:
+        """The exact file bytes of sections wholly inside their window, in slices of at most a block."""
+        whole = self.planned.where("not cut").select("request_id", "seq", "filename", "range_start", "range_end")
+        return block_slices(self.blocks, whole)
+
     @cached_property
     def whole_copies(self) -> DataFrame:
         """Sections wholly inside their window, as their exact file bytes."""
-        whole = self.ok_ranges.where(~F.col("cut_start") & ~F.col("cut_end")).select(
-            "request_id", "seq", "filename", "byteoffset", "bytes",
-            F.col("byteoffset").alias("range_start"),
-            (F.col("byteoffset") + F.col("bytes")).alias("range_end"),
-            source_name(F.col("network"), F.col("station"), F.col("location"), F.col("channel")).alias("source"),
-        )
-        return slice_files(whole, self.files).select(
-            "request_id", "seq", "filename", "byteoffset", F.col("bytes").alias("length"), "data", "source"
+        slices = self.whole_slices.groupBy("request_id", "seq").agg(F.sort_array(F.collect_list(F.struct("offset", "data"))).alias("s"))
+        joined = F.aggregate("s", F.lit(b"").cast("binary"), lambda whole, part: F.concat(whole, part["data"]))
+        whole = self.planned.where("not cut").join(slices, ["request_id", "seq"], "left")
+        return whole.select(
+            "request_id", "seq", "filename", F.col("range_start").alias("byteoffset"),
+            (F.col("range_end") - F.col("range_start")).alias("length"), F.coalesce(joined, F.lit(b"").cast("binary")).alias("data"), "source",
         )
 
     @cached_property
     def pieces(self) -> DataFrame:
         """Everything written for admitted requests: (request_id, seq, offset, data)."""
-        whole_sections = self.whole_copies.select(
-            "request_id", "seq", F.col("byteoffset").alias("offset"), "data"
-        )
-        cut_whole = self.classified.where(F.col("cut") & (F.col("action") == "whole")).select(
+        whole_sections = self.whole_slices.select("request_id", "seq", "offset", "data")
+        uncut = self.classified.where(F.col("cut") & (F.col("action") == "whole")).select("request_id", "seq", "filename", "offset")
+        cut_whole = uncut.join(self.records.select("filename", "offset", "raw"), ["filename", "offset"]).select(
             "request_id", "seq", "offset", F.col("raw").alias("data")
         )
         cut = self.repacked.select("request_id", "seq", "offset", F.col("raw").alias("data"))

@@ -2,7 +2,7 @@
 
 ``waveform_files`` holds one row per data file (``path``, ``content``). The
 record scanners are ``mapInArrow`` functions: each task walks the bytes of
-the files (or file slices) in its partition and emits one row per miniSEED
+the files (or blocks of files) in its partition and emits one row per miniSEED
 record, with its header fields, its true byte offset and, on request, its
 raw bytes. Header arithmetic that Spark can do (end times, dates) is left
 to column expressions.
@@ -37,6 +37,7 @@ HEADER_FIELDS = [
     T.StructField("word_order", T.IntegerType()),
     T.StructField("data_offset", T.IntegerType()),
     T.StructField("b1001_at", T.IntegerType()),
+    T.StructField("format_version", T.IntegerType()),
     T.StructField("decodable", T.BooleanType()),
 ]
 _FLUSH = 4096
@@ -47,76 +48,53 @@ def strip_scheme(col):
     return F.regexp_replace(col, r"^file:(//)?", "")
 
 
-def _header_values(h: mseed.Header, raw: bytes) -> list:
-    return [
-        h.offset, h.sequence, h.network, h.station, h.location, h.channel, h.quality,
-        h.start_ns, h.samplerate, h.nsamples, h.encoding, h.reclen, h.word_order,
-        h.data_offset, h.b1001_at, mseed.decodable(raw, h),
-    ]
-
-
-def _scan_schema(key_fields: Sequence[T.StructField], with_raw: bool) -> T.StructType:
-    fields = list(key_fields) + list(HEADER_FIELDS)
-    if with_raw:
-        fields.append(T.StructField("raw", T.BinaryType()))
-    return T.StructType(fields)
-
-
-def _make_scanner(key_cols: Sequence[str], schema: T.StructType, with_raw: bool,
-                  base_col: str | None, stop_col: str | None, data_col: str):
-    arrow_schema = pa.schema(
-        [pa.field(f.name, _to_arrow(f.dataType)) for f in schema.fields]
-    )
-    names = [f.name for f in schema.fields]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cols: dict[str, list] = {n: [] for n in names}
-        count = 0
-        for batch in batches:
-            data = batch.column(data_col)
-            keys = [batch.column(k).to_pylist() for k in key_cols]
-            bases = batch.column(base_col).to_pylist() if base_col else None
-            stops = batch.column(stop_col).to_pylist() if stop_col else None
-            for i in range(batch.num_rows):
-                buf = data[i].as_py()
-                if buf is None:
-                    continue
-                base = bases[i] if bases else 0
-                stop = None
-                if stops is not None and stops[i] is not None:
-                    stop = stops[i] - base
-                for h in mseed.find_records(buf, 0, stop):
-                    raw = buf[h.offset:h.offset + h.reclen]
-                    h.offset += base
-                    for k, kc in enumerate(key_cols):
-                        cols[kc].append(keys[k][i])
-                    for n, v in zip(names[len(key_cols):], _header_values(h, raw)):
-                        cols[n].append(v)
-                    if with_raw:
-                        cols["raw"].append(raw)
-                    count += 1
-                    if count >= _FLUSH:
-                        yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
-                        cols = {n: [] for n in names}
-                        count = 0
-        if count:
-            yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
-
-    return scan
-
-
-def _to_arrow(dt: T.DataType) -> pa.DataType:
+def arrow_type(dt: T.DataType) -> pa.DataType:
+    """The Arrow type of the simple Spark types that records use."""
     return {
         T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string(),
         T.DoubleType: pa.float64(), T.BooleanType: pa.bool_(), T.BinaryType: pa.binary(),
     }[type(dt)]
 
 
+class RecordRows:
+    """Collects record rows and hands them out in Arrow batches of bounded size."""
+
+    def __init__(self, key_fields: Sequence[T.StructField]):
+        self.schema = T.StructType([*key_fields, *HEADER_FIELDS, T.StructField("raw", T.BinaryType())])
+        self.keys = len(key_fields)
+        self._arrow = pa.schema([pa.field(f.name, arrow_type(f.dataType)) for f in self.schema.fields])
+        self._columns: list[list] = [[] for _ in self.schema.fields]
+
+    def add(self, keys: Sequence, buf: bytes, headers: Sequence[mseed.Header], base: int, with_raw: bool) -> Iterator[pa.RecordBatch]:
+        """Take the records found in ``buf``, which starts at byte ``base`` of its file."""
+        for at in range(0, len(headers), _FLUSH):
+            part = headers[at:at + _FLUSH]
+            raws = [buf[h.offset:h.offset + h.reclen] for h in part]
+            for h, raw, decodable in zip(part, raws, mseed.decodable_records(raws, part)):
+                values = (
+                    *keys, h.offset + base, h.sequence, h.network, h.station, h.location, h.channel, h.quality,
+                    h.start_ns, h.samplerate, h.nsamples, h.encoding, h.reclen, h.word_order,
+                    h.data_offset, h.b1001_at, h.format_version, decodable, raw if with_raw else None,
+                )
+                for column, value in zip(self._columns, values):
+                    column.append(value)
+            if len(self._columns[0]) >= _FLUSH:
+                yield from self.rest()
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        """What has been taken and not handed out yet."""
+        if self._columns[0]:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(self._columns, self._arrow)], schema=self._arrow
+            )
+            self._columns = [[] for _ in self._columns]
+
+
 def with_record_times(records: DataFrame) -> DataFrame:
     """Add end_ns: time of the last sample, or the start for rate-0 records."""
     end = F.when(
         F.col("samplerate") > 0,
-        sample_time_ns(F.col("start_ns"), F.col("nsamples") - 1, F.col("samplerate")),
+        sample_time_ns(F.col("start_ns"), F.greatest(F.col("nsamples") - 1, F.lit(0)), F.col("samplerate")),
     ).otherwise(F.col("start_ns"))
     return records.withColumn("end_ns", end)
 
@@ -127,48 +105,16 @@ def archive_records(files: DataFrame, with_raw: bool = False) -> DataFrame:
     One row per record: ``path``, the header fields, ``end_ns`` and, with
     ``with_raw``, the record bytes. Stray bytes between records are skipped.
     """
-    schema = _scan_schema([T.StructField("path", T.StringType())], with_raw)
-    scan = _make_scanner(["path"], schema, with_raw, None, None, "content")
-    ship_package(files.sparkSession)
-    out = files.select("path", "content").mapInArrow(scan, schema)
-    return with_record_times(out)
-
-
-def scan_slices(
-    slices: DataFrame,
-    key_cols: Sequence[str],
-    *,
-    base_col: str = "range_start",
-    stop_col: str = "range_end",
-    data_col: str = "data",
-    with_raw: bool = True,
-) -> DataFrame:
-    """Records in byte slices of files.
-
-    ``slices`` holds the key columns, the slice bytes (``data_col``, starting
-    at file offset ``base_col``) and ``stop_col``: only records starting before
-    it are returned. Offsets in the result are true file offsets.
-    """
-    key_fields = [slices.schema[k] for k in key_cols]
-    schema = _scan_schema(key_fields, with_raw)
-    scan = _make_scanner(list(key_cols), schema, with_raw, base_col, stop_col, data_col)
-    cols = list(dict.fromkeys([*key_cols, base_col, stop_col, data_col]))
-    ship_package(slices.sparkSession)
-    out = slices.select(*cols).mapInArrow(scan, schema)
-    return with_record_times(out)
-
+    keys = [T.StructField("path", T.StringType())]
 
-def slice_files(ranges: DataFrame, files: DataFrame, *, pad: int = 0) -> DataFrame:
-    """Join ranges to their files and cut ``data`` = bytes [range_start, range_end + pad).
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = RecordRows(keys)
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                buf = content.as_py() or b""
+                yield from rows.add([path.as_py()], buf, mseed.find_records(buf), 0, with_raw)
+        yield from rows.rest()
 
-    The slice is taken in the JVM right after the join, so whole file contents
-    never reach Python. ``ranges`` needs ``filename``, ``range_start`` and
-    ``range_end``.
-    """
-    f = files.select(strip_scheme(F.col("path")).alias("_path"), "content")
-    joined = ranges.join(f, ranges["filename"] == f["_path"], "inner")
-    length = F.col("range_end") - F.col("range_start") + F.lit(pad)
-    data = F.when(
-        length > 0, F.substring(F.col("content"), (F.col("range_start") + 1).cast("int"), length.cast("int"))
-    ).otherwise(F.lit(b"").cast("binary"))
-    return joined.withColumn("data", data).drop("content", "_path")
+    ship_package(files.sparkSession)
+    out = with_record_times(files.select("path", "content").mapInArrow(scan, RecordRows(keys).schema))
+    return out if with_raw else out.drop("raw")

@@ -87,8 +87,8 @@ def test_stray_bytes_are_skipped_and_offsets_are_true():
     buf = a + junk + b + b"\x07" * 5
     recs = mseed.find_records(buf)
     assert [r.offset for r in recs] == [0, 512 + len(junk)]
-    runs = mseed.stray_runs(len(buf), [(r.offset, r.reclen) for r in recs])
-    assert runs == [(512, len(junk)), (1024 + len(junk), 5)]
+    stray = set(range(len(buf))) - {p for r in recs for p in range(r.offset, r.offset + r.reclen)}
+    assert stray == {*range(512, 512 + len(junk)), *range(1024 + len(junk), 1029 + len(junk))}
 
 
 def test_records_starting_after_stop_are_not_returned():

@@ -20,8 +20,3 @@ def test_metadata_stages_have_no_python(svc, stage):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), plan
     assert "CartesianProduct" not in plan
-
-
-def test_record_reading_is_the_python_stage(svc):
-    plan = svc.scanned._jdf.queryExecution().executedPlan().toString()
-    assert "MapInArrow" in plan
