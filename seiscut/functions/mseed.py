@@ -490,6 +490,19 @@ def _set_start(rec: bytearray, start_ns: int, b1001_at: int, order: str) -> None
         struct.pack_into(">b", rec, b1001_at + 5, sub)
 
 
+def _microseconds_added(head: bytes, order: str) -> tuple[bytes, int]:
+    """A version 2 header with a blockette 1001 behind its only blockette, and where; unchanged and -1 without room."""
+    first = struct.unpack_from(order + "H", head, 46)[0]
+    at = first + 8
+    if head[39] != 1 or at + 8 > len(head) or struct.unpack_from(order + "H", head, first)[0] != 1000:
+        return head, -1
+    longer = bytearray(head)
+    longer[39] = 2
+    struct.pack_into(order + "H", longer, first + 2, at)
+    struct.pack_into(order + "HHI", longer, at, 1001, 0, 0)
+    return bytes(longer), at
+
+
 def sealed(record: bytearray) -> bytes:
     """A version 3 record with its payload length and checksum filled in."""
     id_length, extra_length = struct.unpack_from("<BH", record, 33)
@@ -529,11 +542,14 @@ def encode_records(raw: bytes, h: Header, values: np.ndarray, start_ns: int) ->
         # A correction that readers still have to apply stays in the header, so it is taken off here.
         if not raw[36] & 0x02:
             correction_ns = struct.unpack_from(header_order + "i", raw, 40)[0] * 100_000
+    head, b1001_at = raw[:h.data_offset], h.b1001_at
+    if not newer and b1001_at < 0 and start_ns % 100_000:
+        head, b1001_at = _microseconds_added(head, header_order)
     while len(remaining):
         payload, kept = _payload(remaining, h.encoding, capacity, order)
         if kept == 0:
             raise ValueError("record too small for one sample")
-        rec = bytearray(raw[:h.data_offset]) + payload
+        rec = bytearray(head) + payload
         if newer:
             secs, ns = divmod(t0, 1_000_000_000)
             year, doy, hh, mi, ss = _date_fields(secs)
@@ -542,7 +558,7 @@ def encode_records(raw: bytes, h: Header, values: np.ndarray, start_ns: int) ->
             out.append(sealed(rec))
         else:
             struct.pack_into(header_order + "H", rec, 30, kept)
-            _set_start(rec, t0 - correction_ns, h.b1001_at, header_order)
+            _set_start(rec, t0 - correction_ns, b1001_at, header_order)
             out.append(bytes(rec) + bytes(h.reclen - len(rec)))
         remaining = remaining[kept:]
         first_index += kept

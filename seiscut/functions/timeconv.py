@@ -149,6 +149,12 @@ def sample_time_ns(start_ns: Column, i: Column, rate: Column) -> Column:
     return start_ns + F.floor(F.try_divide(i.cast("double"), rate) * 1e9 + 0.5).cast("long")
 
 
+def iso_text(ns: Column) -> Column:
+    """Epoch ns as ``YYYY-MM-DDTHH:MM:SS.fffffffff``, the form that :func:`iso_to_ns` reads."""
+    second = F.timestamp_seconds(floor_div(ns, NS_PER_SECOND))
+    return F.concat(F.rtrim(utc_text(second), F.lit("Z")), F.lit("."), F.lpad(F.pmod(ns, F.lit(NS_PER_SECOND)).cast("string"), 9, "0"))
+
+
 def utc_text(ts: Column) -> Column:
     """A timestamp as ``YYYY-MM-DDTHH:MM:SSZ`` in UTC, whatever the session's time zone."""
     seconds = F.unix_seconds(ts)

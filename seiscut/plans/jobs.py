@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seiscut.functions.patterns import CODES, source_name
 from seiscut.functions.timeconv import NS_PER_MINUTE, floor_div, ts_to_date, utc_text
-from seiscut.operators import audits, inventory, summary, usage
+from seiscut.operators import audits, importing, indexing, inventory, summary, usage
 from seiscut.operators.matching import MATCH_COLUMNS, channel_catalog, resolve_wildcards
 from seiscut.operators.ordering import number_within
 from seiscut.operators.ranges import file_paths, parse_time_index, rewrite_paths
@@ -28,11 +29,11 @@ from seiscut.operators.selections import (
     quarantine_rows,
     validate_requests,
 )
-from seiscut.plans.delivery import write_request_streams, write_shipment_log
+from seiscut.plans.delivery import write_files, write_request_streams, write_shipment_log
 from seiscut.plans.serve import WaveformService
-from seiscut.session import output_root
+from seiscut.session import materialize, output_root
 from seiscut.sources.archive import archive_records, strip_scheme
-from seiscut.sources.catalog import INDEX_COLUMNS, load_index, load_summary, summary_from_frame
+from seiscut.sources.catalog import INDEX_COLUMNS, index_from_frame, load_index, load_summary, summary_from_frame
 from seiscut.sources.requests import dedupe_requests, parse_bodies, parse_requests
 
 # Build time written by the summary jobs.
@@ -421,6 +422,55 @@ def export_archive_samples_job(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _all_files(spark: SparkSession, base: str) -> DataFrame:
+    """The files of the archive and those received from elsewhere."""
+    return _files(spark, base).unionByName(spark.read.parquet(table_path(base, "received_files")))
+
+
+_SECTION = [*CODES, "quality", "start_ns", "end_ns", "samplerate", "filename", "byteoffset", "bytes"]
+
+
+def index_waveform_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """Build the section index from all files, archived and received, and store it as an index table."""
+    path = os.path.join(_out(spark, base, "index_waveform_files"), "tsindex")
+    indexing.index_files(_all_files(spark, base)).write.mode("overwrite").parquet(path)
+    return load_index(spark, path).select(*_SECTION, "timeindex")
+
+
+def refresh_section_index_job(spark: SparkSession, base: str) -> DataFrame:
+    """Store a new state of the section index: unchanged files keep their rows, new and changed ones are indexed."""
+    kept, new = refresh_section_index(spark, _raw_index(spark, base), _all_files(spark, base), _out(spark, base, "refresh_section_index"))
+    return kept.withColumn("kept", F.lit(True)).unionByName(new.withColumn("kept", F.lit(False))).select(*_SECTION, "kept").distinct()
+
+
+def refresh_section_index(spark: SparkSession, index: DataFrame, files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the refreshed ``index`` of ``files`` as a new table below ``folder``; returns its kept and its new rows.
+
+    Each state of the index has its own table, named by the time of its making, so the one before stays
+    whole and in use until the new one is complete (``_SUCCESS`` is there).
+    """
+    path = os.path.join(folder, f"tsindex-{time.time_ns()}")
+    index_from_frame(index)  # checks the schema
+    current = indexing.current_rows(index, files)
+    new = materialize(indexing.index_files(indexing.unindexed(files, current)))
+    stored = current if "version" in current.columns else current.withColumn("version", F.lit(None).cast("long"))
+    stored.unionByName(new).write.parquet(path)
+    names = new.select("filename").distinct()
+    written = load_index(spark, path)
+    return written.join(names, "filename", "left_anti"), written.join(names, "filename", "left_semi")
+
+
+def import_received_files_job(spark: SparkSession, base: str) -> DataFrame:
+    """File received records by station and UTC day; what cannot be decoded is set aside in a table."""
+    out = _out(spark, base, "import_received_files")
+    records = materialize(importing.distinct_records(spark.read.parquet(table_path(base, "received_files"))))
+    records.where("not decodable").write.mode("overwrite").parquet(os.path.join(out, "undecodable"))
+    parts = materialize(importing.cut_at_midnight(records.where("decodable")))
+    pieces = importing.station_day_pieces(parts)
+    write_files(pieces, pieces.select("file"), ["channel_id", "from_ns", "digest"], os.path.join(out, "archive"))
+    return importing.daily_contents(parts)
+
+
 def minute_envelopes_job(spark: SparkSession, base: str) -> DataFrame:
     """Per channel, quality and minute: sample count, extremes and mean."""
     s = archive_samples(spark, base)

@@ -110,3 +110,111 @@ def test_encode_splits_when_samples_do_not_fit():
     assert decoded == list(values)
     [second] = mseed.find_records(parts[1])
     assert second.start_ns == 10**9 + 224 * 10**9
+
+
+def little_endian(record):
+    """A record of int32 samples with header and data turned to little-endian, and no blockette for microseconds."""
+    rec = bytearray(record)
+    for fmt, at in (("HHBBBBH", 20), ("Hhh", 30), ("iHH", 40), ("HH", 48)):
+        struct.pack_into("<" + fmt, rec, at, *struct.unpack_from(">" + fmt, rec, at))
+    struct.pack_into("<HHBB", rec, 48, 1000, 0, 3, 0)
+    rec[39] = 1
+    rec[56:64] = bytes(8)
+    rec[64:] = np.frombuffer(record[64:], ">i4").astype("<i4").tobytes()
+    return bytes(rec)
+
+
+def newer_record(values, *, second, encoding, rate, channel, publication=1, extra=b""):
+    """A miniSEED 3 record of 2024-03-04, built field by field (its values are made up for the test)."""
+    if encoding == 0:
+        payload, count = values.encode(), len(values.encode())
+    else:
+        payload, count = mseed._payload(np.asarray(values, np.float64), encoding, 64 * (len(values) + 3), ">" if encoding in mseed.STEIM else "<")
+    name = f"FDSN:XX_STA01__{channel}".encode()
+    head = mseed.V3_HEADER.pack(b"MS", 3, 0, 0, 2024, 64, second // 3600, second // 60 % 60, second % 60, encoding, rate, count, 0,
+                                publication, len(name), len(extra), 0)
+    return mseed.sealed(bytearray(head + name + extra + payload))
+
+
+def plain_crc32c(data):
+    crc = 0xFFFFFFFF
+    for byte in data:
+        crc ^= byte
+        for _ in range(8):
+            crc = (crc >> 1) ^ (0x82F63B78 if crc & 1 else 0)
+    return crc ^ 0xFFFFFFFF
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 4, 5, 1023, 1024, 1025, 5000])
+def test_checksum_equals_the_plain_algorithm(size):
+    assert mseed.crc32c(b"123456789") == 0xE3069283  # the published check value
+    data = np.random.default_rng(size).bytes(size)
+    assert mseed.crc32c(data) == plain_crc32c(data)
+
+
+def test_little_endian_record_is_read_and_cut():
+    rec = little_endian(make_record(values=[7, -8, 9]))
+    [h] = mseed.find_records(rec)
+    assert (h.station, h.nsamples, h.samplerate, h.word_order, h.b1001_at) == ("STA01", 3, 100.0, 0, -1)
+    assert h.start_ns == (19786 * 86400 + 3723) * 10**9 + 456_700_000
+    assert mseed.decode_payload(rec, h.encoding, h.nsamples, h.word_order, h.data_offset)[1].tolist() == [7, -8, 9]
+    [cut] = mseed.encode_records(rec, h, np.array([-8.0, 9.0]), h.start_ns + 10_000_000)
+    [c] = mseed.find_records(cut)
+    assert (c.start_ns, c.nsamples, c.word_order) == (h.start_ns + 10_000_000, 2, 0)
+    assert mseed.decode_payload(cut, c.encoding, c.nsamples, c.word_order, c.data_offset)[1].tolist() == [-8, 9]
+
+
+@pytest.mark.parametrize("encoding", [1, 3, 4, 5, 10, 11])
+def test_newer_record_is_read_and_cut(encoding):
+    rec = newer_record([4, 5, -6, 7], second=3600, encoding=encoding, rate=-0.5, channel="L_H_Z", publication=4, extra=b'{"a":1}')
+    [h] = mseed.find_records(b"MS\x03" + rec + b"\0" * 60)
+    assert h.offset == 3 and h.reclen == len(rec) and h.format_version == 3
+    assert (h.network, h.station, h.location, h.channel, h.quality, h.samplerate) == ("XX", "STA01", "", "LHZ", "M", 2.0)
+    [cut] = mseed.encode_records(rec, h, np.array([5.0, -6.0]), h.start_ns + 500_000_001)
+    [c] = mseed.find_records(cut)
+    assert (c.start_ns, c.nsamples, c.encoding) == (h.start_ns + 500_000_001, 2, encoding)
+    assert mseed.decode_payload(cut, c.encoding, c.nsamples, c.word_order, c.data_offset)[1].tolist() == [5, -6]
+
+
+def test_newer_record_with_a_wrong_checksum_is_stray():
+    a, b = (newer_record([k], second=k, encoding=3, rate=1.0, channel="L_H_Z") for k in (1, 2))
+    for at in range(len(a)):
+        broken = bytearray(a)
+        broken[at] ^= 0x40
+        assert [h.offset for h in mseed.find_records(bytes(broken) + b)] == [len(a)]
+
+
+def plain_steim(payload, count, level):
+    """Samples of a big-endian Steim payload, read word by word."""
+    steps, first = [], None
+    for f in range(len(payload) // 64):
+        words = struct.unpack_from(">16I", payload, 64 * f)
+        for i in range(1, 16):
+            code = words[0] >> (30 - 2 * i) & 3
+            if f == 0 and i < 3:
+                first = struct.unpack_from(">i", payload, 4)[0]
+                continue
+            lead = words[i] >> 30
+            fields, bits = {1: (4, 8), 2: (2, 16), 3: (1, 32), 0: (0, 1)}[code]
+            if level == 2 and code > 1:
+                fields, bits = {(2, 1): (1, 30), (2, 2): (2, 15), (2, 3): (3, 10), (3, 0): (5, 6), (3, 1): (6, 5), (3, 2): (7, 4)}[code, lead]
+            for k in range(fields):
+                v = words[i] >> bits * (fields - 1 - k) & (1 << bits) - 1
+                steps.append(v - (1 << bits) if v >> bits - 1 else v)
+    return [first + sum(steps[1:k + 1]) for k in range(count)]
+
+
+@pytest.mark.parametrize("level,encoding", [(1, 10), (2, 11)])
+def test_batches_of_steim_payloads_equal_reading_word_by_word(level, encoding):
+    pick = np.random.default_rng(level)
+    made = []
+    for _ in range(40):
+        steps = pick.integers(-(2 ** pick.integers(1, 26, 90)), 2 ** pick.integers(1, 26, 90))
+        made.append(mseed._payload(np.cumsum(steps).astype(np.float64), encoding, 448, ">"))
+    payloads, counts = zip(*made)
+    broken = bytearray(payloads[5])
+    broken[8] ^= 1  # the last sample no longer agrees
+    found = mseed.steim_samples([*payloads, bytes(broken), b""], [*counts, counts[5], 1], ">", level)
+    assert found[-2:] == [None, None]
+    for payload, count, got in zip(payloads, counts, found):
+        assert got.tolist() == plain_steim(payload, count, level)
