@@ -3,13 +3,13 @@
 Matching is an equi-join. Patterns are first resolved against the channel
 catalog (one row per channel: small, bounded by the number of channels and
 not by data volume): literal codes join on equality, patterns with a literal
-network join on the network, and only patterns with a wildcard network use a
-broadcast nested-loop join, behind a size check. Each concrete (selection,
-channel) row is then exploded over the days a matching section can start on
-(from the look-back bound to the window end, clamped to the channel's
-extent), and joined to the index on channel plus start day. The day in the
-key splits a hot channel across many tasks, and a section has one start day,
-so no pair is produced twice.
+network join on the network, and only patterns with a wildcard network
+first meet the distinct networks. The days on which a section matching a concrete
+(selection, channel) row can start (from the look-back bound to the window end,
+clamped to the channel's extent) are covered by time bins, some forty at most for
+decades, and joined to the index on channel and bin. The bin in the key splits a
+hot channel across many tasks, and bins of a window do not overlap, so no pair is
+produced twice.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seiscut.functions.patterns import CODES, code_matches, has_wildcard
+from seiscut.functions.timebins import bin_of, covering_bins
 from seiscut.functions.timeconv import NS_PER_DAY, floor_div
 from seiscut.operators.ordering import number_within
-from seiscut.session import keep
+from seiscut.session import keep, materialize
 
 LOOKBACK_DAYS = 10
 
@@ -151,17 +152,17 @@ def pair_sections(
     conc = (
         conc.withColumn("_floor", floor)
         .where(lo <= hi)
-        .withColumn(
-            "_start_day",
-            F.explode(F.sequence(floor_div(lo, NS_PER_DAY), floor_div(hi, NS_PER_DAY))),
-        )
+        .withColumn("_in", F.explode(covering_bins(floor_div(lo, NS_PER_DAY), floor_div(hi, NS_PER_DAY))))
         .drop("ch_earliest_ns", "ch_latest_ns")
         .withColumnRenamed("quality", "req_quality")
     )
-    idx = index.select(*SECTION_COLUMNS, "version").withColumn(
-        "_start_day", floor_div(F.col("start_ns"), NS_PER_DAY)
-    )
-    pairs = conc.join(idx, [*CODES, "_start_day"], "inner")
+    conc = materialize(conc)
+    # A section is needed once for each width of bins in which its channel is looked for; mostly that is one.
+    widths = conc.groupBy(*CODES).agg(F.collect_set("_in.level").alias("_levels"))
+    idx = index.select(*SECTION_COLUMNS, "version").join(widths, CODES).withColumn("_level", F.explode("_levels"))
+    start_bin = bin_of(floor_div(F.col("start_ns"), NS_PER_DAY), F.col("_level"))
+    idx = idx.withColumn("_in", F.struct(F.col("_level").alias("level"), start_bin.alias("bin"))).drop("_level", "_levels")
+    pairs = conc.join(idx, [*CODES, "_in"], "inner")
     cond = (
         (F.col("req_end_ns").isNull() | (F.col("start_ns") <= F.col("req_end_ns")))
         & (F.col("req_start_ns").isNull() | (F.col("end_ns") >= F.col("req_start_ns")))
@@ -171,7 +172,7 @@ def pair_sections(
         cond = cond & (
             ~F.col("req_quality").isin("D", "R", "Q") | (F.col("quality") == F.col("req_quality"))
         )
-    return pairs.where(cond).drop("_start_day", "_floor")
+    return pairs.where(cond).drop("_in", "_floor")
 
 
 def number_matches(pairs: DataFrame) -> DataFrame:

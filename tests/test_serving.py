@@ -12,6 +12,7 @@ from seiscut.functions.timeconv import NS_PER_DAY
 from seiscut.operators.matching import DELIVERY_ORDER
 from seiscut.operators.ranges import enforce_byte_budget
 from seiscut.plans import jobs
+from seiscut.plans.serve import WaveformService
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +125,16 @@ def test_trimmed_records_keep_only_window_samples(svc):
            | (F.col("req_end_ns").isNotNull() & (F.col("time_ns") > F.col("req_end_ns"))))
     )
     assert bad.count() == 0
+
+
+def test_equal_requests_share_one_read(spark, small, svc):
+    """A hundred requests for the same data read each block and scan each record once."""
+    served = svc.outcomes.where("status = 'ok' and sections > 1").select("request_id")
+    one = svc.requests.join(served, "request_id").orderBy("request_id").dropDuplicates(["request_id"]).limit(1)
+    many = one.crossJoin(spark.range(100).select((F.col("id") + 1_000_000).alias("n"))).withColumn("request_id", F.col("n")).drop("n")
+    alone, together = (WaveformService(svc.index, svc.files, requests) for requests in (one, many))
+    assert together.blocks.count() == alone.blocks.count() > 0
+    assert together.records.count() == alone.records.count() > 0
+    assert together.repacked.select("request_id").distinct().count() in (0, 100)
+    assert together.record_counts.count() == 100
+    assert together.record_counts.drop("request_id").distinct().collect() == alone.record_counts.drop("request_id").collect()
