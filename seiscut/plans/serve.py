@@ -291,7 +291,11 @@ class WaveformService:
             "request_id", "source", F.lit(0).cast("long").alias("scanned"),
             F.length("raw").cast("long").alias("delivered"),
         )
-        rows = whole.unionByName(cut_scan).unionByName(rep)
+        # Every served request has a total, also one whose ranges hold no record.
+        served = self.outcomes.where(F.col("status") == "ok").select(
+            "request_id", F.lit(None).cast("string").alias("source"), F.lit(0).cast("long").alias("scanned"), F.lit(0).cast("long").alias("delivered")
+        )
+        rows = whole.unionByName(cut_scan).unionByName(rep).unionByName(served)
         agg = rows.rollup("request_id", "source").agg(
             F.sum("scanned").cast("long").alias("scanned_bytes"),
             F.sum("delivered").cast("long").alias("delivered_bytes"),
