@@ -22,6 +22,7 @@ and of the payload 36. A record whose checksum is wrong is not a record.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -565,3 +566,31 @@ def encode_records(raw: bytes, h: Header, values: np.ndarray, start_ns: int) ->
         if h.samplerate > 0:
             t0 = start_ns + int(np.floor(first_index / h.samplerate * 1e9 + 0.5))
     return out
+
+
+def to_version3(raw: bytes, h: Header) -> bytes:
+    """The record as version 3, with the same codes, times, rate and values.
+
+    The payload keeps its encoding; only the order of its bytes changes where version 3 asks for
+    another, and padding goes. Flags for calibration, a questionable time and a locked clock and the timing
+    quality are carried over. A record of version 3 stays as it is.
+    """
+    if h.format_version == 3:
+        return raw
+    payload, order = raw[h.data_offset:], ">" if h.word_order != 0 else "<"
+    if h.encoding == ENC_TEXT:
+        payload = payload[:h.nsamples]
+    elif h.encoding in FIXED_WIDTH:
+        width, code = FIXED_WIDTH[h.encoding]
+        whole = payload[:min(h.nsamples, len(payload) // width) * width]
+        payload = np.frombuffer(whole, order + code).astype("<" + code).tobytes()
+    elif h.encoding in STEIM:
+        payload = np.frombuffer(payload[:len(payload) // 64 * 64], order + "u4").astype(">u4").tobytes()
+    flags = (raw[36] & 1) | (raw[38] >> 7) << 1 | (raw[37] >> 5 & 1) << 2
+    extra = json.dumps({"FDSN": {"Time": {"Quality": raw[h.b1001_at + 4]}}}).encode() if h.b1001_at >= 0 else b""
+    name = f"FDSN:{h.network}_{h.station}_{h.location}_{'_'.join(h.channel)}".encode()
+    publication = {quality: number for number, quality in PUBLICATION_QUALITY.items()}[h.quality]
+    seconds, ns = divmod(h.start_ns, 1_000_000_000)
+    header = V3_HEADER.pack(b"MS", 3, flags, ns, *_date_fields(seconds), h.encoding, h.samplerate, h.nsamples, 0,
+                            publication, len(name), len(extra), 0)
+    return sealed(bytearray(header + name + extra + payload))

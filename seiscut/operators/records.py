@@ -101,34 +101,14 @@ def decode_records(records: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     return records.select(*dict.fromkeys(cols)).mapInArrow(decode, schema)
 
 
-def _first_kept(start: Column, rate: Column, n: Column, ws: Column) -> Column:
-    """Lowest position i in [0, n] with t(i) >= ws (n when none)."""
-    d = (ws - start).cast("double")
-    c = F.greatest(F.lit(0), F.least(n, F.ceil((d - 0.5) * rate / 1e9).cast("long")))
-    def t(i):
-        return sample_time_ns(start, i, rate)
-
-    return (
-        F.when((c > 0) & (t(c - 1) >= ws), c - 1)
-        .when((c < n) & (t(c) >= ws), c)
-        .when(c < n, c + 1)
-        .otherwise(n)
-    )
-
+def _samples_before(bound: Column, start: Column, rate: Column, n: Column) -> Column:
+    """How many of a record's ``n`` samples lie before a time: an estimate that may be one off, put right by looking at two samples."""
+    low = F.greatest(F.lit(0), F.least(n, F.ceil(((bound - start).cast("double") - 0.5) * rate / 1e9).cast("long") - 1))
 
-def _last_kept(start: Column, rate: Column, n: Column, we: Column) -> Column:
-    """Highest position i in [-1, n-1] with t(i) <= we (-1 when none)."""
-    d = (we - start).cast("double")
-    c = F.greatest(F.lit(-1), F.least(n - 1, (F.ceil((d + 0.5) * rate / 1e9) - 1).cast("long")))
-    def t(i):
-        return sample_time_ns(start, i, rate)
+    def counts(i: Column) -> Column:
+        return ((i < n) & (sample_time_ns(start, i, rate) < bound)).cast("long")
 
-    return (
-        F.when((c + 1 <= n - 1) & (t(c + 1) <= we), c + 1)
-        .when((c >= 0) & (t(c) <= we), c)
-        .when(c >= 0, c - 1)
-        .otherwise(F.lit(-1))
-    )
+    return low + counts(low) + counts(low + 1)
 
 
 def classify_records(records: DataFrame) -> DataFrame:
@@ -146,9 +126,9 @@ def classify_records(records: DataFrame) -> DataFrame:
     text = F.col("encoding") == mseed.ENC_TEXT if "encoding" in records.columns else F.lit(False)
     whole = (F.col("section_rate") <= 0) | inside | ~F.col("decodable") | (F.col("samplerate") <= 0) | text
     rate, n = F.col("samplerate"), F.col("nsamples").cast("long")
-    first = F.when(ws.isNull(), F.lit(0).cast("long")).otherwise(_first_kept(start, rate, n, ws))
-    last = F.when(we.isNull(), n - 1).otherwise(_last_kept(start, rate, n, we))
-    df = records.withColumn("_first", first).withColumn("_last", last)
+    first = F.when(ws.isNull(), F.lit(0).cast("long")).otherwise(_samples_before(ws, start, rate, n))
+    last = F.when(we.isNull(), n - 1).otherwise(_samples_before(we + 1, start, rate, n) - 1)
+    df = records.withColumns({"_first": first, "_last": last})
     cut_count = F.col("_last") - F.col("_first") + 1
     action = (
         F.when(outside, F.lit("drop"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seiscut.functions.patterns import CODES, source_name
 from seiscut.functions.timeconv import NS_PER_MINUTE, floor_div, ts_to_date, utc_text
-from seiscut.operators import audits, importing, indexing, inventory, summary, usage
+from seiscut.operators import audits, converting, importing, indexing, inventory, summary, usage
 from seiscut.operators.matching import MATCH_COLUMNS, channel_catalog, resolve_wildcards
 from seiscut.operators.ordering import number_within
 from seiscut.operators.ranges import file_paths, parse_time_index, rewrite_paths
@@ -471,6 +471,28 @@ def import_received_files_job(spark: SparkSession, base: str) -> DataFrame:
     return importing.daily_contents(parts)
 
 
+def convert_archive(files: DataFrame, folder: str) -> DataFrame:
+    """Write each of ``files`` as a miniSEED 3 file below ``folder`` and describe the new files, read back.
+
+    A new file appears only when it is complete, and a repeated run puts the same files in the same places.
+    """
+    spark = files.sparkSession
+    sources = files.select("path", F.ltrim(strip_scheme(F.col("path")), F.lit("/")).alias("file"))
+    records = materialize(converting.converted_records(files))
+    written = write_files(records, sources, ["offset"], folder).withColumnRenamed("path", "new_path")
+    new_files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    held = converting.file_contents(new_files).withColumn("new_path", strip_scheme(F.col("path"))).drop("path")
+    failed = records.where("not decodable").groupBy("file").agg(F.count("*").alias("undecodable"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("samples", "text_bytes", "undecodable")]
+    rows = sources.join(written, "file").join(held, "new_path", "left").join(failed, "file", "left")
+    return rows.select("path", *counts, "earliest_ns", "latest_ns", "minimum", "maximum", F.col("bytes").alias("new_length"))
+
+
+def convert_archive_job(spark: SparkSession, base: str) -> DataFrame:
+    """Convert all files, archived and received, to miniSEED 3; what each new file holds."""
+    return convert_archive(_all_files(spark, base), os.path.join(_out(spark, base, "convert_archive"), "archive"))
+
+
 def minute_envelopes_job(spark: SparkSession, base: str) -> DataFrame:
     """Per channel, quality and minute: sample count, extremes and mean."""
     s = archive_samples(spark, base)
