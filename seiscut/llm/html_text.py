@@ -1,15 +1,16 @@
 """Main text of web pages by two-pass block rules.
 
 A page is cut into blocks at its block-level tags. The first pass decides what it
-can: many links, or a block in a menu, footer, form, advert, comment section and
-the like, make boilerplate; enough text with the share of stop words that running
+can: many links outside a marked article, or a place in a menu, footer, form, advert,
+comment section and the like, make boilerplate; enough text with the share of stop words that running
 text has makes content. Blocks too short or too unusual to tell stay open. In the
 second pass they take the label of the nearest decided block, the one after it if
 two are as near. Where a page marks its article, only blocks inside count, and
 open blocks there are content unless decided neighbours in it say otherwise.
 
 Null and empty pages give an empty text. Broken markup is read as far as it goes:
-unclosed tags end with the page, an unfinished tag at the end is dropped.
+unclosed tags end with the page, an unfinished tag at the end is dropped. Repeated rows each
+give their text, and an empty table an empty result.
 """
 
 from __future__ import annotations
@@ -42,13 +43,54 @@ _BLOCK = frozenset(
 _SPACE = frozenset("br td th img option".split())
 _RAW = frozenset("script style title textarea noscript template svg math iframe object select canvas audio video".split())
 _APART = frozenset("nav footer aside form menu dialog button fieldset".split())
+_TEXTUAL = frozenset("a b blockquote code em figcaption figure h1 h2 h3 h4 h5 h6 i li p pre q span strong td th".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MARKED = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notices?|"
     r"popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
 )
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)|<[A-Za-z][^<>]*\Z""", re.S)
+_ATTRIBUTES = {"quoted": r"""(?:[^>"']|"[^"]*"|'[^']*')*+""", "plain": "[^>]*+"}
+#: A comment, a tag or a declaration; with values in quotes, which may hold ">", and without regard to quotes.
+_TAG, _PLAIN_TAG = (
+    re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)({a})>|<[!?/][^>]*(?:>|\Z)", re.S) for a in _ATTRIBUTES.values()
+)
+_UNFINISHED = re.compile(r"<()()()[A-Za-z][^<>]*\Z")
+
+
+class _Tags:
+    """Finds the tags of a page in turn, in time proportional to its length however broken it is."""
+
+    def __init__(self, page: str):
+        self.page, self.last = page, page.rfind(">")
+        self.pattern = _TAG
+        self.never_closed: set[str] = set()
+
+    def after(self, at: int) -> re.Match | None:
+        """The next tag from a position on."""
+        while (at := self.page.find("<", at)) >= 0:
+            found = self.pattern.match(self.page, at) if at < self.last else None
+            if not found and at < self.last and self.pattern is _TAG and _PLAIN_TAG.match(self.page, at):
+                self.pattern = _PLAIN_TAG  # a quote stays open to the end of the page: quotes mean nothing from here on
+                continue
+            if found := found or _UNFINISHED.match(self.page, at):
+                return found
+            at += 1
+        return None
+
+    def end_of(self, name: str, at: int) -> int | None:
+        """Where the closing tag of an element with raw content ends; None if there is none."""
+        if name not in self.never_closed:
+            if close := re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(self.page, at):
+                return close.end()
+            self.never_closed.add(name)
+        return None
+
+
+def _is_marked(name: str, attributes: str) -> bool:
+    """Whether class, id or role set an element apart; for one that holds text itself, only by a whole name."""
+    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
+    return any((_MARKED.fullmatch if name in _TEXTUAL else _MARKED.search)(n) for n in names.split())
 
 
 @dataclass
@@ -62,7 +104,7 @@ class TextBlock:
 
     def label(self) -> bool | None:
         """Content, boilerplate, or open (None)."""
-        if self.apart or self.link_chars > LINK_SHARE * len(self.text):
+        if self.apart or (not self.article and self.link_chars > LINK_SHARE * len(self.text)):
             return False
         if len(self.text) < LENGTH:
             return None
@@ -87,9 +129,9 @@ def text_blocks(page: str) -> Iterator[TextBlock]:
         parts.clear()
         links = 0
 
-    end = len(page)
+    end, tags = len(page), _Tags(page)
     while at < end:
-        tag = _TAG.search(page, at)
+        tag = tags.after(at)
         text = page[at : tag.start() if tag else end]
         parts.append(text)
         links += len(text) if link else 0
@@ -100,8 +142,7 @@ def text_blocks(page: str) -> Iterator[TextBlock]:
         if not name:
             continue
         if name in _RAW and not closing:
-            close = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(page, at)
-            at = close.end() if close else end if name in ("script", "style") else at
+            at = tags.end_of(name, at) or (end if name in ("script", "style") else at)
             continue
         if name in _SPACE:
             parts.append(" ")
@@ -110,22 +151,21 @@ def text_blocks(page: str) -> Iterator[TextBlock]:
         if name in _BLOCK or name in _APART:
             yield from finish()
             link = False
-        if name in ("article", "main"):
-            skip.clear()
-            if not closing:
-                articles += not open_articles
-                open_articles.append(name)
-            elif name in open_articles:
-                open_articles.remove(name)
-            article = articles if open_articles else 0
-        elif skip:
+        if name == "main":
+            skip.clear()  # no region set apart holds it, so one that is open was never closed
+        if skip:
             if name == skip[0]:
                 skip.pop() if closing else skip.append(name)
-        elif not closing and name not in _VOID and name != "body" and name != "html":
-            names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
-            if name in _APART or (name == "header" and not article) or (names and _MARKED.search(names)):
-                yield from finish()
-                skip.append(name)
+        elif closing or name in _VOID or name in ("body", "html"):
+            if name in open_articles:
+                open_articles.remove(name)
+        elif name in _APART or (name == "header" and not article) or (name != "main" and _is_marked(name, attributes)):
+            yield from finish()
+            skip.append(name)
+        elif name in ("article", "main"):
+            articles += not open_articles
+            open_articles.append(name)
+        article = articles if open_articles else 0
     yield from finish()
 
 
