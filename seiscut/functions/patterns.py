@@ -28,14 +28,6 @@ def code_matches(value: Column, pattern: Column) -> Column:
     )
 
 
-def all_codes_match(channel_side: str, pattern_side: str) -> Column:
-    """All four codes of ``channel_side`` match the patterns of ``pattern_side``."""
-    cond = None
-    for c in CODES:
-        term = code_matches(F.col(f"{channel_side}.{c}"), F.col(f"{pattern_side}.{c}"))
-        cond = term if cond is None else cond & term
-    return cond
-
 
 def source_name(net: Column, sta: Column, loc: Column, cha: Column) -> Column:
     """``NET_STA_LOC_CHA`` name of a channel, blank location left empty."""

@@ -127,11 +127,6 @@ def ns_to_date(col: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(_c(col), NS_PER_DAY).cast("int"))
 
 
-def ns_to_day_number(col: Column | str) -> Column:
-    """Days since the epoch of an epoch-ns instant, rounded down."""
-    return floor_div(_c(col), NS_PER_DAY)
-
-
 def ts_to_date(col: Column | str) -> Column:
     """UTC date of a Spark timestamp, independent of the session time zone."""
     return F.date_from_unix_date(
@@ -139,11 +134,6 @@ def ts_to_date(col: Column | str) -> Column:
     )
 
 
-def ns_to_timestamp(col: Column | str) -> Column:
-    """Epoch ns to a Spark timestamp (microsecond precision, for display)."""
-    return F.timestamp_micros(floor_div(_c(col), 1000))
-
-
 def sample_time_ns(start_ns: Column, i: Column, rate: Column) -> Column:
     """Time of sample ``i`` of a record: start + floor(i / rate * 1e9 + 0.5)."""
     return start_ns + F.floor(F.try_divide(i.cast("double"), rate) * 1e9 + 0.5).cast("long")

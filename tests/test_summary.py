@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from seiscut.functions.patterns import CODES
 from seiscut.functions.timeconv import NS_PER_SECOND
 from seiscut.operators import summary
 from seiscut.plans import jobs
+from seiscut.sources.catalog import CatalogSchemaError, index_from_frame, summary_from_frame
 
 STORED = "network string, station string, location string, channel string, earliest_ns long, latest_ns long, updated string"
 INDEX = "network string, station string, location string, channel string, start_ns long, end_ns long, updated string"
@@ -51,3 +54,16 @@ def test_refresh_of_an_empty_summary_builds_it(spark, small):
     got = summary.refresh_summary(empty, index, "now")
     built = summary.build_summary(index, "now").select(*got.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, built.collect()))
+
+
+@pytest.mark.parametrize("change", [
+    lambda t: t.drop("hash"), lambda t: t.withColumn("more", t["hash"]), lambda t: t.withColumn("bytes", t["bytes"].cast("int")),
+    lambda t: t.withColumnRenamed("station", "sta"),
+])
+def test_tables_of_another_schema_are_rejected(spark, small, change):
+    table = spark.read.parquet(f"{small}/tsindex.parquet")
+    assert index_from_frame(table.drop("version").select(*reversed(table.drop("version").columns))).count() == table.count()
+    with pytest.raises(CatalogSchemaError):
+        index_from_frame(change(table))
+    with pytest.raises(CatalogSchemaError):
+        summary_from_frame(spark.read.parquet(f"{small}/tsindex_summary.parquet").drop("updt"))
