@@ -28,7 +28,6 @@ def code_matches(value: Column, pattern: Column) -> Column:
     )
 
 
-
 def source_name(net: Column, sta: Column, loc: Column, cha: Column) -> Column:
     """``NET_STA_LOC_CHA`` name of a channel, blank location left empty."""
     return F.concat_ws("_", net, sta, loc, cha)
