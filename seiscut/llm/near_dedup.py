@@ -11,10 +11,10 @@ Documents with equal word sequences are one node of the search. In each band
 group, all are first compared with the member that has most company over all its
 bands, typically the common source of a family of copies, so a family of n copies
 costs about n comparisons, not n squared. Where a group stays apart, its documents
-may share a passage without being alike. Two sets that are alike must also meet in
-their prefixes: the quarter of each set that comes first when shingles are ordered
-from rare to frequent. So only documents that share a prefix shingle and are not
-yet linked are candidates. Of these, each document is first compared with its
+may share a passage without being alike. Two sets that are alike must also meet
+early when shingles are ordered from rare to frequent, by exact counts. So only
+documents that share such an early shingle and are not yet linked are candidates,
+and a passage that many unlike texts share brings none. Of these, each document is first compared with its
 closest; what that links needs no other comparison. This leaves out no component.
 
 Before texts are read for a comparison, bit maps of the two sets (the parity of
@@ -32,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seiscut.llm.components import connected_components
@@ -44,8 +44,8 @@ BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
 #: Two documents are linked from this share of common shingles, in percent.
 PERCENT = 75
-#: Counters by which shingles are ordered from rare to frequent. Shared counters change the order, not the result.
-COUNTERS = 1 << 20
+#: Shingles whose permutations are held at once, which bounds the memory of very long texts too.
+CHUNK = 1 << 15
 #: 64-bit words of the bit map of a set.
 MAP_WORDS = 16
 
@@ -77,8 +77,18 @@ def shingles(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def superminhash(hashes: np.ndarray, counts: np.ndarray, slots: int = SLOTS) -> np.ndarray:
     """SuperMinHash signatures (one row per document) of sets given one after the other."""
     out = np.full((len(counts), slots), _NONE)
-    flat = out.reshape(-1)
     doc = np.repeat(np.arange(len(counts)), counts)
+    for k in range(0, len(hashes), CHUNK):
+        own = doc[k : k + CHUNK]
+        part = out[own[0] : own[-1] + 1]
+        np.minimum(part, _lowest(hashes[k : k + CHUNK], own - own[0], len(part), slots), out=part)
+    return out
+
+
+def _lowest(hashes: np.ndarray, doc: np.ndarray, n_docs: int, slots: int) -> np.ndarray:
+    """The least value of every slot over the given shingles of each document."""
+    out = np.full((n_docs, slots), _NONE)
+    flat = out.reshape(-1)
     order = None
     for rank in range(slots):
         other = rank + (mix(hashes, 100 + rank) % np.uint64(slots - rank)).astype(np.intp)
@@ -123,38 +133,51 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often shingles occur, by counter; what a task meets once is not worth a row."""
-    tally = np.zeros(COUNTERS, np.int64)
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text")):
-            tally += np.bincount((shingles(block)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    often = np.flatnonzero(tally > 1)
-    yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(tally[often])], ["counter", "n"])
-
-
-def _prefixes(texts: DataFrame) -> DataFrame:
-    """The shingles of each text that come first from rare to frequent, as many as two alike sets cannot both miss."""
-    tally = np.zeros(COUNTERS, np.int64)
-    found = texts.mapInArrow(_tallied, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    tally[found["counter"].to_numpy()] = found["n"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(tally)
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                hashes, counts, _ = shingles(block)
-                doc = np.repeat(np.arange(len(block)), counts)
-                order = np.lexsort((hashes, shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)], doc))
-                rank = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-                most = counts + (-PERCENT * counts // 100) + 1
-                first = rank < most[doc]
-                ends = np.concatenate(([0], np.cumsum(np.bincount(doc[first], minlength=len(block))))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(hashes[order][first].view(np.int64)))
-                ids = batch.column("doc_id").slice(block.first_row, len(block))
-                yield pa.RecordBatch.from_arrays([ids, lists], ["doc_id", "prefix"])
-
-    return texts.mapInArrow(chosen, "doc_id long, prefix array<long>")
+            hashes, counts, whole = shingles(block)
+            ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))
+            own = [batch.column(c).slice(block.first_row, len(block)) for c in ("doc_id", "root")]
+            columns = [*own, pa.array(whole.view(np.int64)), pa.array(counts), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "root", "whole", "n", "shingles"])
+
+
+def _meeting(texts: DataFrame) -> DataFrame:
+    """Pairs of documents from different components whose sets may be alike by what they share in rare shingles.
+
+    ``texts`` has ``doc_id``, ``root`` and ``text``. Every set is put in one common
+    order: shingles that no other component has, then from rare to frequent. Two sets
+    of n and m shingles are alike only if 3/7 (n + m) of them are common, and those
+    all stand behind the first common one. So that one lies in the first seventh of
+    the smaller set and in the first quarter of the larger one.
+    """
+    schema = "doc_id long, root long, whole long, n long, shingles array<long>"
+    each = materialize(texts.mapInArrow(_shingled, schema)).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    holders = each.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("root").alias("low"), F.max("root").alias("high"))
+    crossing = each.join(holders.where("low <> high").select("shingle", "holders"), "shingle")
+    # Counted from the end, places need no rows for the shingles that come first.
+    from_end = Window.partitionBy("doc_id", "whole").orderBy(F.desc("holders"), F.desc("shingle"))
+    placed = crossing.withColumn("rest", F.dense_rank().over(from_end)).where(f"100 * rest >= {PERCENT} * n")
+    placed = materialize(placed.select("shingle", "doc_id", "root", "n", "rest").distinct())
+    # Within a shingle, documents of its largest component are compared with the others only.
+    sizes = placed.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots")).where("roots > 1")
+    larger = placed.join(main.select("shingle", F.col("top.root").alias("main")), "shingle")
+    smaller = larger.where(f"{100 + PERCENT} * rest >= {2 * PERCENT} * n").select(
+        "shingle", "main", *[F.col(c).alias(f"{c}_x") for c in ("doc_id", "root", "n", "rest")]
+    )
+    met = (
+        smaller.where("root_x <> main").drop("main").join(larger.drop("main"), "shingle"),
+        smaller.where("root_x = main").drop("main").join(larger.where("root <> main").drop("main"), "shingle"),
+    )
+    alike = (
+        f"root <> root_x and (n_x < n or n_x = n and doc_id_x < doc_id) and 100 * n_x >= {PERCENT} * n "
+        f"and {100 + PERCENT} * least(rest_x, rest) >= {PERCENT} * (n_x + n)"
+    )
+    ends = F.least("doc_id_x", "doc_id").alias("a"), F.greatest("doc_id_x", "doc_id").alias("b")
+    return met[0].where(alike).select(*ends).unionByName(met[1].where(alike).select(*ends)).distinct()
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -227,25 +250,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = connected_components(links)
     grouped = met.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    grouped = materialize(grouped.select("band", "doc_id", "n_shingles", "root"))
+    grouped = materialize(grouped.select("band", "doc_id", "root"))
     parted = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_docs = grouped.join(parted, "band").select("doc_id", "n_shingles", "root").distinct()
-    prefixes = materialize(_prefixes(texts).join(open_docs, "doc_id").withColumn("shingle", F.explode("prefix")).drop("prefix"))
-    # Within a shingle, documents of its largest component are compared with the others only.
-    sizes = prefixes.groupBy("shingle", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots")).where("roots > 1")
-    held = prefixes.join(largest.select("shingle", F.col("top.root").alias("main")), "shingle")
-    apart = held.where("root <> main").select(
-        "shingle", F.col("doc_id").alias("x"), F.col("root").alias("root_x"), F.col("n_shingles").alias("n_x")
-    )
-    open_pairs = (
-        apart.join(held, "shingle")
-        .where("root <> root_x and (root = main or x < doc_id)")
-        .where(f"100 * least(n_x, n_shingles) >= {PERCENT} * greatest(n_x, n_shingles)")
-        .select(*pair("x", "doc_id"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
+    open_docs = grouped.join(parted, "band").select("doc_id", "root").distinct()
+    open_pairs = _meeting(texts.join(open_docs, "doc_id")).join(tried, ["a", "b"], "left_anti")
     left = materialize(_possible(open_pairs, maps))
     closest = [left.groupBy(end).agg(F.min(F.struct("difference", "a", "b")).alias("pair")).select("pair.a", "pair.b") for end in "ab"]
     chosen = materialize(closest[0].union(closest[1]).distinct())

@@ -83,6 +83,23 @@ def near_brute(texts):
     return [(len(s), r) for s, r in zip(sets, root, strict=True)]
 
 
+def test_near_duplicates_among_texts_that_share_a_passage(spark):
+    """Sixty invented texts, most of each the same passage: only true copies of a text are compared and linked."""
+    from seiscut.llm.near_dedup import _meeting, near_duplicates
+
+    passage = invented(70, 99)
+    texts = [f"{invented(20, 500 + k)} {passage} {invented(15 + k % 3, 900 + k)}" for k in range(60)]
+    texts += [t + " with a new end" for t in texts[:5]] + [passage, passage + " again"]
+    table = rows(spark, texts)
+    alone = table.selectExpr("doc_id", "doc_id as root", "text")
+    brute = near_brute(texts)
+    linked = {i for i, (_, root) in enumerate(brute) if sum(r == root for _, r in brute) > 1}
+    pairs = [(r["a"], r["b"]) for r in _meeting(alone).collect()]
+    assert {i for pair in pairs for i in pair} >= linked and len(pairs) < len(texts)
+    out = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(table).collect()}
+    assert out == dict(enumerate(brute))
+
+
 def test_near_duplicates(spark):
     from seiscut.llm.near_dedup import near_duplicates
 
