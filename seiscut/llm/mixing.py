@@ -1,16 +1,17 @@
 """Interleave sources towards target weights by Pfair scheduling.
 
 The rows of a source are cut into blocks. With a weight w, the source's block
-number i (from 0) may start at slot floor(i / w) and must be placed before slot
-ceil((i + 1) / w). Of the blocks that may start, the one with the earliest
-deadline comes first, which keeps every source within one block of its share at
-any point of the order.
-
-Weights are rounded to shares of ``PERIOD`` slots, so a schedule repeats and one
-period of it tells the place of every block. No row is dropped or repeated: when
-a source runs out, the others go on in proportion to their weights under a new
-schedule. The plan takes one row per source to the driver and is broadcast; it
-suits up to some hundreds of sources.
+number i (from 0) is released at slot i / w and due at slot (i + 1) / w. Earliest
+deadline first over many sources must be played through slot by slot. So sources
+are scheduled as nested pairs, the two lightest first: within a pair each block
+takes the slot in the middle of its window, where the partner leaves it free. That
+slot follows from the block's number alone, and going up the pairs gives its slot
+in the whole. Each pair adds at most half a block, less the further up it is, so a
+source stays within ``MOST_OFF`` blocks of its exact share however long the order.
+
+No row is dropped or repeated: when a source runs out, its slots are skipped and
+the others go on in proportion to their weights. One row per source with its pairs
+is planned on the driver and broadcast.
 
 Null sources are a source of their own. An empty table stays empty. Sources
 without a given weight have weight 1.
@@ -21,80 +22,48 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Mapping
-from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seiscut.llm.numbering import positions
+from seiscut.session import materialize
+
+#: Blocks by which a source may differ from its share: half the sum of the inverse Fibonacci numbers, rounded up.
+MOST_OFF = 1.7
+#: Weights below this count as this.
+LEAST_WEIGHT = 1e-100
+
 
-#: Slots after which a schedule repeats, at least; more when there are many sources.
-PERIOD = 1000
-
-
-def shares(weights: Mapping[str, float], slots: int) -> dict[str, int]:
-    """Round weights to whole slots of a period: one at least, ``slots`` in all."""
-    total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    out = {s: max(1, int(x)) for s, x in exact.items()}
-    while (spare := slots - sum(out.values())) != 0:
-        step = 1 if spare > 0 else -1
-        able = [s for s in out if out[s] + step > 0]
-        most = sorted(able, key=lambda s: (step * (out[s] - exact[s]), s))
-        for s in most[: abs(spare)]:
-            out[s] += step
-    return out
-
-
-def one_period(slots_of: Mapping[str, int]) -> list[str]:
-    """Earliest deadline first over one period: the source of every slot."""
-    period = sum(slots_of.values())
-    window = {s: (lambda i, w=Fraction(n, period): (i / w // 1, -(-(i + 1) / w // 1))) for s, n in slots_of.items()}
-    waiting = [(0, s, 0) for s in slots_of]
+def pairs(weights: Mapping[str, float]) -> dict[str, list[dict]]:
+    """Pair up sources, always the two lightest; tells each source its ``share`` of every pair, innermost first."""
+    waiting = [(max(w, LEAST_WEIGHT), s, [s]) for s, w in weights.items()]
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    order = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (window[s](i)[1], s, i))
-        _, s, i = heapq.heappop(ready)
-        order.append(s)
-        if i + 1 < slots_of[s]:
-            heapq.heappush(waiting, (window[s](i + 1)[0], s, i + 1))
-    return order
-
-
-def plan(blocks: Mapping[str, int], weights: Mapping[str, float]) -> tuple[list[dict], list[dict]]:
-    """Lay out all blocks in phases, in each of which the same sources have blocks left.
-
-    Returns the phases of every source (its blocks ``first`` to ``until``, the
-    ``start`` of the phase in the whole order, its ``period`` and the source's
-    ``share`` of it) and the slots of each share.
-    """
-    left = {s: n for s, n in blocks.items() if n}
-    done = dict.fromkeys(left, 0)
-    start, phases, slots = 0, [], []
-    while left:
-        order = one_period(shares({s: weights.get(s, 1.0) for s in left}, max(PERIOD, 10 * len(left))))
-        period, places = len(order), {s: [] for s in left}
-        for slot, s in enumerate(order):
-            places[s].append(slot)
-        length = min((n - 1) // len(places[s]) * period + places[s][(n - 1) % len(places[s])] + 1 for s, n in left.items())
-        for s, at in places.items():
-            used = length // period * len(at) + sum(slot < length % period for slot in at)
-            phase = {"source": s, "phase": len(phases)}
-            phases.append(phase | {"first": done[s], "until": done[s] + used, "start": start, "period": period, "share": len(at)})
-            slots += [{"phase": phase["phase"], "turn": j, "slot": slot} for j, slot in enumerate(at[:used])]
-            done[s] += used
-            left[s] -= used
-        left = {s: n for s, n in left.items() if n}
-        start += length
-    return phases, slots
-
-
-def _table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
-    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")))
+    found: dict[str, list[dict]] = {s: [] for s in weights}
+    while len(waiting) > 1:
+        light, heavy = heapq.heappop(waiting), heapq.heappop(waiting)
+        both = light[0] + heavy[0]
+        for weight, _, members in (light, heavy):
+            for s in members:
+                found[s].append({"share": weight / both, "early": members is heavy[2]})
+        heapq.heappush(waiting, (both, light[1], light[2] + heavy[2]))
+    return found
+
+
+def _slot(block: Column, above: Column) -> Column:
+    """The slot of a source's block in the whole order, by way of its slots in all pairs."""
+
+    def in_pair(number: Column, pair: Column) -> Column:
+        middle = (number + 0.5) / pair["share"]
+        return F.when(pair["early"], F.ceil(middle) - 1).otherwise(F.floor(middle)).cast("double")
+
+    return F.aggregate(above, block.cast("double"), in_pair)
+
+
+def _plan(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
+    rows = [{"source": s, "pairs": found} for s, found in pairs(weights).items()]
+    kind = "array<struct<source string, pairs array<struct<share double, early boolean>>>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
 
 
 def mix_sources(
@@ -113,31 +82,19 @@ def mix_sources(
     gaps; ``mix_position`` is ``mix_block * block_rows`` plus the place in the
     block, so positions ascend in the mixed order, with gaps after short blocks.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"))
-    sizes = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}
-    names = {s: "null" if s is None else f"={s}" for s in sizes}
-    wanted = {names[s]: n**0.5 if weights is None else weights.get(s, 1.0) for s, n in sizes.items()}
-    phases, slots = plan({names[s]: -(-n // block_rows) for s, n in sizes.items()}, wanted)
-    phases = _table(spark, phases, "source string, phase long, first long, until long, start long, period long, share long")
-    slots = _table(spark, slots, "phase long, turn long, slot long")
-    rows = positions(rows, "source", ["doc_id"], "number").select(
-        "doc_id",
-        F.col("source").alias("name"),
-        F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("source"),
-        F.expr(f"number div {block_rows}").alias("block"),
-        F.expr(f"number % {block_rows}").alias("place"),
-    )
-    done = F.col("block") - F.col("first")
-    placed = (
-        rows.join(F.broadcast(phases), "source")
-        .where((done >= 0) & (F.col("block") < F.col("until")))
-        .withColumn("turn", done % F.col("share"))
-        .join(F.broadcast(slots), ["phase", "turn"])
-        .withColumn("mix_block", F.expr("start + (block - first) div share * period + slot"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("name"))
+    rows = rows.withColumn("source", F.coalesce(F.concat(F.lit("="), "name"), F.lit("null")))
+    sizes = {(r["name"], r["source"]): r["count"] for r in rows.groupBy("name", "source").count().collect()}
+    plan = _plan(docs.sparkSession, {s: n**0.5 if weights is None else weights.get(name, 1.0) for (name, s), n in sizes.items()})
+    numbered = positions(rows, "source", ["doc_id"], "number").select(
+        "doc_id", "name", "source", F.expr(f"number div {block_rows}").alias("block"), F.expr(f"number % {block_rows}").alias("place")
     )
+    numbered = materialize(numbered)
+    blocks = numbered.select("source", "block").distinct().join(F.broadcast(plan), "source")
+    blocks = blocks.select(F.lit(0).alias("all"), "source", "block", _slot(F.col("block"), F.col("pairs")).alias("slot"))
+    order = positions(blocks, "all", ["slot", "source", "block"], "mix_block").select("source", "block", "mix_block")
     position = F.col("mix_block") * block_rows + F.col("place")
-    return placed.select("doc_id", F.col("name").alias("source"), "mix_block", position.alias("mix_position"))
+    return numbered.join(order, ["source", "block"]).select("doc_id", F.col("name").alias("source"), "mix_block", position.alias("mix_position"))
 
 
 def in_mixed_order(

@@ -202,15 +202,24 @@ def test_repeated_word_pairs_are_numbered_in_text_order(spark):
     assert all(at[0][i] == h for i, h in at[1].items()) and at[2][0] == at[0][0]
 
 
-def test_mix_keeps_every_source_within_a_block_of_its_share():
-    from seiscut.llm.mixing import one_period, shares
-
-    slots = shares({"a": 0.5, "b": 0.31, "c": 0.18, "d": 0.0001}, 1000)
-    order, placed = one_period(slots), collections.Counter()
-    for t, s in enumerate(order, 1):
+def test_mix_keeps_every_source_near_its_share_at_any_length(spark):
+    """Deviation from the exact weights asked for, over thousands of blocks and after sources have run out."""
+    from seiscut.llm.mixing import MOST_OFF, mix_sources
+
+    weights = {"a": 0.5, "b": 0.31, "c": 0.18, "d": 0.0099, "e": 0.0001} | {f"s{k}": 0.003 * k**0.5 for k in range(1, 12)}
+    total = sum(weights.values())
+    length = 30_000
+    counts = {s: int(length * w / total) + 2 for s, w in weights.items()}
+    docs = spark.createDataFrame([(s, n) for s, n in counts.items()], "source string, n int")
+    docs = docs.selectExpr("source", "explode(sequence(1, n)) as k").selectExpr("source", "xxhash64(source, k) as doc_id")
+    order = [r["source"] for r in mix_sources(docs, weights, block_rows=1).orderBy("mix_position").select("source").collect()]
+    assert collections.Counter(order) == counts
+    placed = dict.fromkeys(weights, 0)
+    for t, s in enumerate(order[:length], 1):
         placed[s] += 1
-        assert all(abs(placed[x] - t * n / 1000) < 1 for x, n in slots.items())
-    assert placed == slots and slots["d"] == 1
+        assert abs(placed[s] - t * weights[s] / total) < MOST_OFF
+        if t % 500 == 0:
+            assert all(abs(n - t * weights[x] / total) < MOST_OFF for x, n in placed.items())
 
 
 def test_mix_loses_no_row(spark):
