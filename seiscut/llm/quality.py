@@ -173,11 +173,12 @@ def score_quality(
     """
     docs = docs.drop(*added)
     names = docs.columns
+    text_at = names.index(text_col)
     scratch = [f"_metadata_{i}" for i in range(len(metadata))]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(_with_metadata(batch, b, scratch)) for b in blocks(batch.column("_scored_text"), max_rows=256)]
+            scores = [model.score(_with_metadata(batch, b, scratch)) for b in blocks(batch.column(text_at), max_rows=256)]
             score = np.concatenate(scores).astype(float) if scores else np.zeros(0)
             columns = [*batch.columns[: len(names)], pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32))]
             yield pa.RecordBatch.from_arrays(columns, [*names, *added])
@@ -185,8 +186,7 @@ def score_quality(
     ship_package(docs.sparkSession)
     schema = docs.withColumns({added[0]: F.lit(0.0), added[1]: F.lit(0)}).schema
     extra = [F.col(c).cast("double").alias(s) for c, s in zip(metadata, scratch, strict=True)]
-    source = docs.select("*", F.coalesce(text_col, F.lit("")).alias("_scored_text"), *extra)
-    return source.mapInArrow(scored, schema)
+    return docs.select("*", *extra).mapInArrow(scored, schema)
 
 
 def quality_of_documents(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, **options) -> DataFrame:
