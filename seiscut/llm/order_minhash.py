@@ -91,12 +91,15 @@ def signature(text: Column) -> Column:
             swap = F.get(places, a) > F.get(places, b)
             return F.hash(F.get(hashes, F.when(swap, b).otherwise(a)), F.get(hashes, F.when(swap, a).otherwise(b)))
 
+        def place_of(ranks: Column, rank: Column) -> Column:
+            return (F.array_position(ranks, rank) - 1).cast("int")
+
         def two_smallest(ranks: Column) -> Column:
-            def second(a: Column) -> Column:
-                rest = F.least(F.array_min(F.slice(ranks, 1, a)), F.array_min(F.slice(ranks, a + 2, F.size(ranks))))
-                return _let(F.coalesce((F.array_position(ranks, rest) - 1).cast("int"), a), lambda b: chosen(a, b))
+            def second(least: Column) -> Column:
+                rest = F.coalesce(F.array_min(F.array_remove(ranks, least)), least)
+                return _let(place_of(ranks, least), lambda a: _let(place_of(ranks, rest), lambda b: chosen(a, b)))
 
-            return _let((F.array_position(ranks, F.array_min(ranks)) - 1).cast("int"), second)
+            return _let(F.array_min(ranks), second)
 
         return F.transform(
             F.sequence(F.lit(1), F.lit(COMPONENTS)), lambda j: _let(F.transform(hashes, lambda g: F.xxhash64(g, j)), two_smallest)
