@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -61,25 +62,28 @@ def _word_ids(path: str, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
     """Token ids of whole texts.
 
     The tokenizer never joins characters across white space, so each distinct
-    word between white space is encoded once and remembered.
+    word between white space is encoded once and remembered. Where it lowers all
+    letters itself, plain ASCII texts are lowered first, which leaves fewer words.
     """
     if path not in _TOKENIZERS:
         from tokenizers import Tokenizer
 
-        _TOKENIZERS[path] = (Tokenizer.from_file(path), {})
-    tokenizer, known = _TOKENIZERS[path]
+        tokenizer = Tokenizer.from_file(path)
+        lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        _TOKENIZERS[path] = (tokenizer, lowers, {})
+    tokenizer, lowers, known = _TOKENIZERS[path]
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already keeps every core busy
     for chunk in _chunks(texts):
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        split = [text.split() for text in chunk]
-        new = [*{w for words in split for w in words if w not in known}]
+        split = [(text.lower() if lowers and text.isascii() else text).split() for text in chunk]
+        new = [*set().union(*split).difference(known)]
         for k in range(0, len(new), ENCODED_WORDS):
             part = new[k : k + ENCODED_WORDS]
             codes = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
             known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, codes, strict=True))
         for words in split:
-            yield np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+            yield np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
 
 
 def token_pieces(
