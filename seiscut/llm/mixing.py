@@ -7,7 +7,7 @@ are scheduled as nested pairs, the two lightest first: within a pair each block
 takes the slot in the middle of its window, where the partner leaves it free. That
 slot follows from the block's number alone, and going up the pairs gives its slot
 in the whole. Each pair adds at most half a block, less the further up it is, so a
-source stays within ``MOST_OFF`` blocks of its exact share however long the order.
+source stays within ``MOST_OFF`` blocks of its exact share until one runs out.
 
 No row is dropped or repeated: when a source runs out, its slots are skipped and
 the others go on in proportion to their weights. One row per source with its pairs

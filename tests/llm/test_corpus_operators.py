@@ -203,7 +203,7 @@ def test_repeated_word_pairs_are_numbered_in_text_order(spark):
 
 
 def test_mix_keeps_every_source_near_its_share_at_any_length(spark):
-    """Deviation from the exact weights asked for, over thousands of blocks and after sources have run out."""
+    """Deviation from the exact weights asked for, over thousands of blocks."""
     from seiscut.llm.mixing import MOST_OFF, mix_sources
 
     weights = {"a": 0.5, "b": 0.31, "c": 0.18, "d": 0.0099, "e": 0.0001} | {f"s{k}": 0.003 * k**0.5 for k in range(1, 12)}
