@@ -13,6 +13,8 @@ from seiscut.operators.matching import DELIVERY_ORDER
 from seiscut.operators.ranges import enforce_byte_budget
 from seiscut.plans import jobs
 from seiscut.plans.serve import WaveformService
+from seiscut.sources.catalog import load_index
+from tests.small_archive import FILES, SECOND, store
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +140,15 @@ def test_equal_requests_share_one_read(spark, small, svc):
     assert together.repacked.select("request_id").distinct().count() in (0, 100)
     assert together.record_counts.count() == 100
     assert together.record_counts.drop("request_id").distinct().collect() == alone.record_counts.drop("request_id").collect()
+
+
+def test_whole_section_is_sent_once_though_its_end_is_cut_short_in_the_index(spark, tmp_path):
+    """The last record ends after the window, but the index has the section end before; it goes out as it is."""
+    store(spark, str(tmp_path))
+    index = load_index(spark, f"{tmp_path}/tsindex.parquet").where("station = 'ST1'").withColumn("end_ns", F.col("end_ns") - SECOND // 2)
+    body = "XX ST1 -- HHZ 2024-03-04T00:00:00 2024-03-04T00:00:38.7"
+    request = spark.read.parquet(f"{tmp_path}/requests.parquet").where("request_id = 1").withColumn("body", F.lit(body))
+    svc = WaveformService(index, spark.read.parquet(f"{tmp_path}/waveform_files.parquet"), request)
+    assert b"".join(bytes(r["data"]) for r in svc.pieces.orderBy("seq", "offset").collect()) == FILES["/arc/2024/one"]
+    total = svc.shipments.where("source is null").first()
+    assert total["scanned_bytes"] == total["delivered_bytes"] == len(FILES["/arc/2024/one"])
