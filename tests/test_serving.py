@@ -152,3 +152,8 @@ def test_whole_section_is_sent_once_though_its_end_is_cut_short_in_the_index(spa
     assert b"".join(bytes(r["data"]) for r in svc.pieces.orderBy("seq", "offset").collect()) == FILES["/arc/2024/one"]
     total = svc.shipments.where("source is null").first()
     assert total["scanned_bytes"] == total["delivered_bytes"] == len(FILES["/arc/2024/one"])
+
+
+def test_running_totals_do_not_pass_through_the_driver(svc):
+    """There are as many totals as requests times steps, and small files can hold very many; none may be broadcast."""
+    assert "Broadcast" not in svc.budget._jdf.queryExecution().executedPlan().toString()
