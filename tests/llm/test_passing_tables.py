@@ -28,6 +28,7 @@ def test_outcome_stays_and_what_it_was_made_from_goes(spark):
 
 def test_corpus_jobs_remove_their_passing_tables(spark):
     """Texts made up for the test: two share a long passage, two are copies."""
+    from seiscut.llm.near_dedup import near_duplicates
     from seiscut.llm.repeated_passages import remove_repeated_passages
 
     passage = " ".join(f"word{k}" for k in range(120))
@@ -38,3 +39,8 @@ def test_corpus_jobs_remove_their_passing_tables(spark):
     passages = remove_repeated_passages(docs)
     assert len(tables(spark) - before) == 3  # digests of all texts, texts to cut, and where
     assert {r.doc_id: r.n_spans for r in passages.collect()} == {0: 1, 1: 1, 2: 0, 3: 0}
+
+    before = tables(spark)
+    groups = near_duplicates(docs)
+    assert len(tables(spark) - before) == 1
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
