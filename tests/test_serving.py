@@ -13,7 +13,7 @@ from seiscut.operators.matching import DELIVERY_ORDER
 from seiscut.operators.ranges import enforce_byte_budget
 from seiscut.plans import jobs
 from seiscut.plans.serve import WaveformService
-from seiscut.sources.catalog import load_index
+from seiscut.sources.catalog import index_from_frame, load_index
 from tests.small_archive import FILES, SECOND, store
 
 
@@ -152,6 +152,20 @@ def test_whole_section_is_sent_once_though_its_end_is_cut_short_in_the_index(spa
     assert b"".join(bytes(r["data"]) for r in svc.pieces.orderBy("seq", "offset").collect()) == FILES["/arc/2024/one"]
     total = svc.shipments.where("source is null").first()
     assert total["scanned_bytes"] == total["delivered_bytes"] == len(FILES["/arc/2024/one"])
+    # Samples up to 38 s lie in the window.
+    assert svc.record_counts.select("records", "records_cut", "samples").collect() == [(4, 0, 39)]
+
+
+def test_records_of_whole_sections_are_not_listed_for_each_request(spark, tmp_path):
+    """Twenty requests for the same whole sections are counted by what each section holds."""
+    store(spark, str(tmp_path))
+    index, files, log = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("tsindex", "waveform_files", "requests"))
+    many = log.where("request_id = 2").drop("request_id").crossJoin(spark.range(20).withColumnRenamed("id", "request_id"))
+    svc = WaveformService(index_from_frame(index), files, many)
+    counts = svc.record_counts.select("request_id", "records", "records_cut", "samples").orderBy("request_id").collect()
+    assert counts == [(n, 5, 0, 50) for n in range(20)]
+    assert svc.classified.count() == 0
+    assert svc.whole_contents.count() == 2
 
 
 def test_running_totals_do_not_pass_through_the_driver(svc):
