@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from seiscut.functions import mseed
 from seiscut.functions.timeconv import utc_text
 from seiscut.operators.matching import resolve_patterns
-from seiscut.plans.delivery import write_request_streams
+from seiscut.plans.delivery import _PART_SCHEMA, _part_writer, write_request_streams
+from seiscut.session import materialize
 from seiscut.streaming.streams import table_stream
 from tests.test_codec import make_record
 
@@ -29,6 +31,30 @@ def test_every_request_gets_a_file(spark, tmp_path):
     assert contents == {1: b"aabbcc", 2: b""} and manifest[2]["bytes"] == 0
 
 
+def test_only_files_at_the_edges_of_a_task_are_left_in_parts(spark, tmp_path):
+    pieces = [(f"f{k}", bytes([k, half])) for k in range(5) for half in (0, 1)]
+    pieces = spark.createDataFrame(pieces, "file string, data binary").coalesce(1).sortWithinPartitions("file")
+    written = pieces.mapInArrow(_part_writer(str(tmp_path / "parts"), str(tmp_path / "final")), _PART_SCHEMA).collect()
+    assert {r["file"]: r["bytes"] for r in written} == {"f0": None, "f1": 4, "f2": 4, "f3": 4, "f4": None}
+    assert [(tmp_path / "final" / f"f{k}").read_bytes() for k in (1, 2, 3)] == [bytes([k, 0, k, 1]) for k in (1, 2, 3)]
+    assert sum(p.is_file() for p in (tmp_path / "parts").rglob("*")) == 2
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        blocks = disk.getAllBlocks()
+        return {n for n in (blocks.apply(i).name() for i in range(blocks.size())) if n.startswith("shuffle")}
+
+    before = shuffles()
+    stored = materialize(spark.range(1000).repartition(4, "id"))
+    deadline = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffles() - before and stored.count() == 1000
+
+
 def test_log_times_are_utc_in_any_session(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
